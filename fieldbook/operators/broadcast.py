@@ -1,0 +1,24 @@
+"""Broadcast only what is proven small.
+
+``bounded_broadcast`` measures a side before hinting it: a table under the row limit is
+broadcast, so the large side is never shuffled; a larger one is left to the planner, which then
+uses a shuffled sort-merge join (and adaptive execution may still switch to a broadcast at run
+time from the measured shuffle size).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs one counting job over ``df`` (which should be a small dimension table, such as
+    region outlines); it stops reading after ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,60 @@
+"""Row filters with SQL's three-valued logic: a null condition drops the row."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
+    """Keep rows whose ``column`` equals ``value`` exactly (case and blanks significant)."""
+    return df.filter(F.col(column) == F.lit(value))
+
+
+_COMPARE = {
+    "<": lambda c, v: c < v,
+    "<=": lambda c, v: c <= v,
+    ">": lambda c, v: c > v,
+    ">=": lambda c, v: c >= v,
+    "==": lambda c, v: c == v,
+    "!=": lambda c, v: c != v,
+}
+
+
+def filter_compare(df: DataFrame, column: str, op: str, value: object) -> DataFrame:
+    """Keep rows where ``column op value`` is true."""
+    return df.filter(_COMPARE[op](F.col(column), F.lit(value)))
+
+
+def coerce_literal(df: DataFrame, column: str, value: object) -> Column:
+    """The literal converted to the column's type, so that ``'53'`` stays text for a code."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, T.StringType):
+        if isinstance(value, bool):
+            return F.lit("TRUE" if value else "FALSE")
+        return F.lit(str(value))
+    if isinstance(dtype, T.BooleanType) and isinstance(value, str):
+        return F.lit(value.strip().upper() == "TRUE")
+    return F.lit(value).cast(dtype)
+
+
+def filter_coerced(df: DataFrame, column: str, value: object) -> DataFrame:
+    """Equality across types: the literal is converted to the column's type first."""
+    return df.filter(F.col(column) == coerce_literal(df, column, value))
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows where any of ``cols`` is null."""
+    cond = None
+    for c in cols:
+        part = F.col(c).isNotNull()
+        cond = part if cond is None else cond & part
+    return df if cond is None else df.filter(cond)
+
+
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Drop rows with a null (or NaN) in any column."""
+    return df.dropna(how="any")
