@@ -49,6 +49,7 @@ def histogram(
     stats = (
         vals.groupBy(*by)
         .agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"))
+        .filter(F.col("__min").isNotNull())
         .withColumn("__w", width)
     )
     w = F.col("__w")
