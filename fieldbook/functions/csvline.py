@@ -30,15 +30,22 @@ def is_balanced(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw (still quoted) fields of a balanced line; trailing empty fields are kept."""
-    return F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    """Array of raw (still quoted) fields of a balanced line; trailing empty fields are kept.
+
+    Lines without any quote character (the usual case) split on plain commas, skipping the
+    look-ahead pattern.
+    """
+    quoted = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def unquote(field: Column) -> Column:
     """Remove CSV quoting from one field: escaped quotes become one quote, others are dropped."""
     marked = F.regexp_replace(field, ESCAPED_QUOTE, _PLACEHOLDER)
     bare = F.replace(marked, F.lit('"'), F.lit(""))
-    return F.replace(bare, F.lit(_PLACEHOLDER), F.lit('"'))
+    return F.when(F.instr(field, '"') == 0, field).otherwise(
+        F.replace(bare, F.lit(_PLACEHOLDER), F.lit('"'))
+    )
 
 
 def parse_fields(line: Column, null_values: tuple[str, ...] = ("", "NA")) -> Column:

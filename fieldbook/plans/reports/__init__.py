@@ -9,7 +9,7 @@ from fieldbook.functions.names import clean_name
 from fieldbook.plans.exemptions import exemption_rows
 from fieldbook.plans.schools import clean_rate_rows
 from fieldbook.session import scratch_path
-from fieldbook.sources import read_table, snapshot_read, snapshot_write
+from fieldbook.sources import read_table, snapshot_read, snapshot_write, spread
 from fieldbook.sources.reports import (
     LINE_COLUMNS,
     RECORD_COLUMNS,
@@ -24,7 +24,8 @@ from fieldbook.sources.reports import (
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_lines")
+    """Scan of the report lines, spread over all cores before the text is parsed."""
+    return spread(read_table(spark, folder, "report_lines"))
 
 
 def ingest(lines: DataFrame, output_path: str) -> tuple[str, str]:

@@ -10,6 +10,7 @@ from fieldbook.sources.tables import (
     read_table,
     snapshot_read,
     snapshot_write,
+    spread,
     table_path,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "read_table",
     "snapshot_read",
     "snapshot_write",
+    "spread",
     "table_path",
 ]

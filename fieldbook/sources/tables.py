@@ -90,6 +90,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a static scan at least one partition per core before per-row heavy work.
+
+    Call it on a scan (or a filter of one): counting its partitions plans the scan only, while
+    on a plan with shuffles it would run them.
+
+    A delivery written as one large, unsplittable Parquet row group scans as a single task, so
+    text parsing after it would run on one core.  Only then the rows are dealt round-robin to
+    ``defaultParallelism`` partitions; a scan that already has that many partitions (the normal
+    case on a cluster reading many files) is returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _blank_to_null(c: Column) -> Column:
     trimmed = F.trim(c)
     return F.when((trimmed != "") & (trimmed != "NA"), trimmed)

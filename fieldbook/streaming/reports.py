@@ -26,7 +26,7 @@ from fieldbook.sources.reports import (
     file_headers,
     rejected_lines,
 )
-from fieldbook.sources.tables import REPORT_LINES_SCHEMA
+from fieldbook.sources.tables import REPORT_LINES_SCHEMA, spread
 
 # Buckets of the merged record table; a micro-batch rewrites only the buckets of its file names.
 MERGE_BUCKETS = 64
@@ -93,6 +93,7 @@ def run_state_counts(
     checkpointed in ``root/checkpoint``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         headers = _batch_headers(spark, batch, root, batch_id)
         accepted = accepted_records(classify_lines(batch, headers))
         partial = accepted.groupBy("state", "file_id").agg(
@@ -287,10 +288,15 @@ def run_upsert_merge(
     ends the same whatever the batch boundaries, and replaying a batch changes nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        headers = _batch_headers(spark, batch, root, batch_id)
-        staging = f"{root}/staging/batch_id={batch_id}"
-        rejects = merge_arrivals(spark, batch, table, staging, headers, buckets)
-        rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        # The batch feeds several writes; keep it once instead of re-reading and re-spreading it.
+        batch = spread(batch).persist()
+        try:
+            headers = _batch_headers(spark, batch, root, batch_id)
+            staging = f"{root}/staging/batch_id={batch_id}"
+            rejects = merge_arrivals(spark, batch, table, staging, headers, buckets)
+            rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     stream = read_report_stream(spark, source, pattern, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
