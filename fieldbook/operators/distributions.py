@@ -99,17 +99,22 @@ def _bandwidth(n: Column, sd: Column, iqr: Column, minimum: Column) -> Column:
 
 
 def _density_from_weights(
-    weights: DataFrame, stats: DataFrame, by: Sequence[str], grid_points: int
+    weights: DataFrame,
+    stats: DataFrame,
+    by: Sequence[str],
+    grid_points: int,
+    kernel_reach: float = KERNEL_REACH,
 ) -> DataFrame:
     """Sum Gaussian kernels of weighted support points ``(by, __v, __c)`` on an even grid.
 
-    Each support point is expanded only to the grid points within ``KERNEL_REACH`` bandwidths,
-    beyond which its kernel is exactly zero, then the contributions are summed per grid point.
+    Each support point is expanded only to the grid points within ``kernel_reach`` bandwidths
+    (by default the distance beyond which its kernel is exactly zero), then the contributions
+    are summed per grid point.
     """
     last = grid_points - 1
     step = (F.col("__max") - F.col("__min")) / F.lit(last)
     joined = _stats_join(weights, stats, by)
-    reach = F.lit(KERNEL_REACH) * F.col("__h")
+    reach = F.lit(kernel_reach) * F.col("__h")
     lo_idx = F.greatest(F.lit(0), F.ceil((F.col("__v") - reach - F.col("__min")) / step))
     hi_idx = F.least(F.lit(last), F.floor((F.col("__v") + reach - F.col("__min")) / step))
     lo_idx = F.when(step > 0, lo_idx).otherwise(F.lit(0)).cast("int")
@@ -187,13 +192,15 @@ def approx_kernel_density(
     grid_points: int = 512,
     nodes_per_bandwidth: int = 20,
     quantile_accuracy: int = 100_000,
+    kernel_reach: float = 10.0,
 ) -> DataFrame:
     """Gaussian kernel density with bounded memory for any number of distinct values.
 
     Quartiles come from ``percentile_approx`` and the values are linearly binned onto nodes
     ``nodes_per_bandwidth`` per bandwidth apart (each value splits its weight between the two
     nearest nodes), so the state per group is bounded by the node count.  Linear binning at this
-    spacing changes each density by well under 1% of the peak.
+    spacing changes each density by well under 1% of the peak.  Kernels are cut off
+    ``kernel_reach`` bandwidths from their centre, where they are below 1e-21 of their peak.
     """
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).filter(_finite(F.col("__v")))
     stats = (
@@ -234,7 +241,7 @@ def approx_kernel_density(
     support = _stats_join(binned, stats.select(*by, "__min", "__delta"), by).select(
         *by, (F.col("__min") + F.col("__j") * F.col("__delta")).alias("__v"), "__c"
     )
-    return _density_from_weights(support, stats.drop("__delta"), by, grid_points)
+    return _density_from_weights(support, stats.drop("__delta"), by, grid_points, kernel_reach)
 
 
 def scatter_grid(
