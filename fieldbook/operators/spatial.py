@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.operators.broadcast import bounded_broadcast
@@ -46,18 +46,21 @@ def ring_edges(
 
     Vertex rows that are copies (same region, ring and seq) count once.  A ring of ``k`` vertex
     rows ending on its first vertex gives ``k - 1`` edges.
+
+    Each vertex is equi-joined to the vertex numbered one higher in its ring.  The join hashes on
+    the ring and the vertex number, so a ring holding most of the vertices is still spread over
+    all tasks, where a window over the ring would sort it in one.
     """
     keys = list(region_keys)
     carry = [c for c in vertices.columns if c not in (*keys, ring, seq, "x", "y")]
     v = vertices.dropDuplicates([*keys, ring, seq])
-    w = Window.partitionBy(*keys, ring).orderBy(seq)
-    nxt = v.select(
-        *keys, *carry, ring, seq,
-        F.col("x").alias("x1"), F.col("y").alias("y1"),
-        F.lead(seq).over(w).alias("__next"),
-        F.lead("x").over(w).alias("x2"), F.lead("y").over(w).alias("y2"),
+    starts = v.select(*keys, *carry, ring, seq, F.col("x").alias("x1"), F.col("y").alias("y1"))
+    ends = v.select(
+        *keys, ring, (F.col(seq) - 1).alias(seq), F.col("x").alias("x2"), F.col("y").alias("y2")
+    )
+    return starts.join(ends, [*keys, ring, seq], "inner").select(
+        *keys, *carry, ring, seq, "x1", "y1", "x2", "y2"
     )
-    return nxt.filter(F.col("__next") == F.col(seq) + 1).drop("__next")
 
 
 def _crossing(x: Column, y: Column) -> Column:
