@@ -22,9 +22,20 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, so a missing group key is its own group.
+
+    Null-safe equality is still an equi-join key for the planner (hash or sort-merge join).
+    """
+    renamed = {k: f"__rk_{k}" for k in keys}
+    r = right.withColumnsRenamed(renamed)
+    cond = [F.col(k).eqNullSafe(F.col(rk)) for k, rk in renamed.items()]
+    return left.join(r, cond, how).drop(*renamed.values())
+
+
 def _stats_join(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
-        return df.join(stats, list(by))
+        return _key_join(df, stats, by)
     return df.crossJoin(F.broadcast(stats))
 
 
@@ -69,7 +80,7 @@ def histogram(
     grid = stats.select(
         *by, "__w", "__origin", F.explode(F.sequence(F.lit(0), F.col("__last"))).alias("bin")
     )
-    out = grid.join(counts, [*by, "bin"], "left")
+    out = _key_join(grid, counts, [*by, "bin"], "left")
     bin_start = F.col("__origin") + F.col("bin") * F.col("__w")
     return out.select(
         *by,
@@ -131,7 +142,7 @@ def _density_from_weights(
         F.explode(F.sequence(F.lit(0), F.lit(last))).alias("grid_index"),
     )
     dens = (
-        grid.join(terms, [*by, "grid_index"], "left")
+        _key_join(grid, terms, [*by, "grid_index"], "left")
         .withColumn("x", grid_x)
         .withColumn(
             "density",
@@ -176,7 +187,7 @@ def kernel_density(
         .groupBy(*by)
         .agg(F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss"))
     )
-    stats = stats.join(var, list(by)) if by else stats.crossJoin(var)
+    stats = _key_join(stats, var, by) if by else stats.crossJoin(var)
     sd = F.sqrt(F.col("__ss") / (F.col("__n") - 1))
     iqr = F.col("__q")[1] - F.col("__q")[0]
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), sd, iqr, F.col("__min"))).select(

@@ -54,6 +54,15 @@ def test_histogram_sums_to_values(spark):
     assert sorted(r.bin for r in rows) == list(range(len(rows)))
 
 
+def test_histogram_null_group_is_its_own_group(spark):
+    df = spark.createDataFrame(
+        [("a", 0.0), ("a", 2.0), (None, 0.0), (None, 2.0), (None, 2.0), (None, None)], "g string, v double"
+    )
+    rows = histogram(df, "v", 3, by=["g"]).collect()
+    counts = {(r.g, r.bin): r.n for r in rows}
+    assert counts == {("a", 0): 1, ("a", 1): 0, ("a", 2): 1, (None, 0): 1, (None, 1): 0, (None, 2): 2}
+
+
 # ---------------------------------------------------------------- density
 
 
@@ -89,6 +98,16 @@ def test_kernel_density_small_groups(spark):
     assert len(rows) == 512 and all(r.x == 5.0 for r in rows)
 
 
+def test_kernel_density_null_group_matches_brute_force(spark):
+    rng = random.Random(5)
+    vals = [round(rng.gauss(90, 3), 1) for _ in range(200)]
+    df = spark.createDataFrame([(None, v) for v in vals] + [("b", 1.0), ("b", 2.0)], "g string, v double")
+    got = kernel_density(df, "v", by=["g"]).filter(F.col("g").isNull()).orderBy("grid_index").collect()
+    grid, dens = brute_density(vals)
+    assert len(got) == 512
+    assert np.allclose([r.density for r in got], dens, rtol=1e-9, atol=1e-15)
+
+
 def test_approx_density_within_bound(spark):
     clean = schools.clean_rate_rows(schools.schools(spark, data_folder("sf0.01")))
     long = unpivot_measures(clean.select("mmr", "overall"), [], ["mmr", "overall"], "measure", "value")
