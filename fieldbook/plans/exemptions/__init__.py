@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions import bucket_ranges, round_half_even, scale_percent
+from fieldbook.functions import bucket_ranges, round_half_even, scale_percent, sentinel_to_null
 from fieldbook.operators.aggregates import count_by, distinct_rows
 from fieldbook.operators.categories import order_levels
 from fieldbook.operators.reshape import unpivot_measures
@@ -133,3 +133,48 @@ def exempt_students_by_state(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(100.0) * F.col("exempt_students") / F.col("enrolled"),
         ),
     )
+
+
+def _valid_percent(c: str) -> F.Column:
+    """A reported percent: negative "not reported" codes, NaN and values over 100 become null."""
+    value = sentinel_to_null(c)
+    return F.when(value <= 100, value)
+
+
+def county_exemption_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollment-weighted personal and medical exemption percent per state and county.
+
+    Reads the school records with exact repeats removed, county as written (a missing county is
+    its own group).  For each kind, only schools reporting both an enrollment and a valid
+    percent count: ``<kind>_exempt`` sums ``percent * enroll / 100`` over them,
+    ``<kind>_enrolled`` sums their enrollment and ``<kind>_percent`` is
+    ``100 * exempt / enrolled`` (null when nothing is enrolled).  Unlike the long exemptions
+    table, this keeps schools whose personal percent is missing for the medical figures.
+    """
+    raw = read_table(spark, folder, "school_reports")
+    rows = distinct_rows(
+        raw.select(
+            "state", "county", "name", "type",
+            sentinel_to_null("enroll").alias("enroll"),
+            _valid_percent("xper").alias("xper"),
+            _valid_percent("xmed").alias("xmed"),
+        )
+    )
+    measures = []
+    for kind, column in (("personal", "xper"), ("medical", "xmed")):
+        counted = F.col("enroll").isNotNull() & F.col(column).isNotNull()
+        measures += [
+            F.count_if(counted).alias(f"n_{kind}"),
+            F.sum(F.when(counted, F.col("enroll"))).alias(f"{kind}_enrolled"),
+            F.sum(F.when(counted, F.col(column) * F.col("enroll") / F.lit(100.0))).alias(f"{kind}_exempt"),
+        ]
+    out = rows.groupBy("state", "county").agg(F.count(F.lit(1)).alias("n_schools"), *measures)
+    return out.withColumns(
+        {
+            f"{kind}_percent": F.when(
+                F.col(f"{kind}_enrolled") > 0,
+                F.lit(100.0) * F.col(f"{kind}_exempt") / F.col(f"{kind}_enrolled"),
+            )
+            for kind in ("personal", "medical")
+        }
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions import classify_text, regex_rewrite, to_number
 from fieldbook.operators.aggregates import tag_prevalence as tag_share
+from fieldbook.operators.distributions import histogram
 from fieldbook.operators.reshape import explode_tags
 from fieldbook.session import scratch_path
 from fieldbook.sources import read_table, snapshot_read, snapshot_write
@@ -91,6 +92,18 @@ def trail_region_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trail_length_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """Histogram of cleaned total trail length per general region, empty bins included.
+
+    Each region (a missing region is its own group) gets ``bins`` equal-width bins over its own
+    range of lengths; trails without a usable length are left out, so a region with none has no
+    rows.  The counts are reduced per task before the shuffle, so a region holding most trails
+    costs no more than any other.
+    """
+    clean = clean_trail_rows(trails_table(spark, folder))
+    return histogram(clean, "length_total", bins, by=["location_general"])
+
+
 def trail_feature_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Tag counts per general region and each tag's percent of the region's trails.
 

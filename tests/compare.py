@@ -56,6 +56,34 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> tupl
     return cols, Counter(tuple(_norm(v, digits) for v in row) for row in rel.fetchall())
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=0.0)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_within(left: list, right: list, rel: float) -> bool:
+    """True when the leftover rows pair up one to one, floats equal within ``rel``.
+
+    Rounding to a fixed number of digits splits two nearly equal sums that straddle a rounding
+    boundary (different summation orders) by one unit in the last kept digit; with ``rel`` of
+    ten to the power one minus the digits, exactly such rows pair up.
+    """
+    if len(left) != len(right):
+        return False
+    pool = list(right)
+    for row in left:
+        for i, other in enumerate(pool):
+            if _close(row, other, rel):
+                del pool[i]
+                break
+        else:
+            return False
+    return True
+
+
 def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> str | None:
     """None when equal, else a short description of the difference."""
     cols, expected = duck_rows(con, sql, digits)
@@ -64,8 +92,12 @@ def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int =
     got = spark_rows(df, digits)
     if got == expected:
         return None
-    extra = list((got - expected).elements())[:3]
-    missing = list((expected - got).elements())[:3]
+    extra_all = list((got - expected).elements())
+    missing_all = list((expected - got).elements())
+    if _pair_within(extra_all, missing_all, 10.0 ** -(digits - 1)):
+        return None
+    extra = extra_all[:3]
+    missing = missing_all[:3]
     return (
         f"rows differ: spark {sum(got.values())} vs sql {sum(expected.values())}; "
         f"only in spark {extra}; only in sql {missing}"

@@ -1,0 +1,42 @@
+"""County exemption rates on a small hand-built table with odd rows."""
+
+from __future__ import annotations
+
+import math
+import os
+
+from fieldbook.plans import exemptions
+from fieldbook.sources import SCHOOL_REPORTS_SCHEMA
+
+
+def school(state, county, name, enroll, xper, xmed):
+    # Made-up school rows for the test; only the fields the query reads are filled in.
+    return (None, state, None, name, "Public", None, county, None, enroll, 95.0, 95.0, None, xmed, xper, None, None)
+
+
+def test_county_exemption_rates_hand_computed(spark, scratch):
+    rows = [
+        school("Ohio", "Adams", "A", 100, 10.0, 1.0),
+        school("Ohio", "Adams", "A", 100, 10.0, 1.0),  # exact repeat, counted once
+        school("Ohio", "Adams", "B", 300, 2.0, None),
+        school("Ohio", "Adams", "C", None, 50.0, 5.0),  # no enrollment: counts only as a school
+        school("Ohio", "Adams", "D", 200, -1.0, 120.0),  # "not reported" and over 100: both invalid
+        school("Ohio", "Adams", "E", 100, float("nan"), 3.0),
+        school("Ohio", None, "F", 50, 4.0, 2.0),  # missing county is its own group
+        school("Ohio", "Brown", "G", 0, 5.0, 5.0),  # nothing enrolled: percents are null
+    ]
+    os.makedirs(scratch, exist_ok=True)
+    spark.createDataFrame(rows, SCHOOL_REPORTS_SCHEMA).write.parquet(os.path.join(scratch, "school_reports.parquet"))
+    got = {r.county: r for r in exemptions.county_exemption_rates(spark, scratch).collect()}
+    assert set(got) == {"Adams", None, "Brown"}
+    adams = got["Adams"]
+    assert adams.n_schools == 5
+    assert (adams.n_personal, adams.personal_enrolled) == (2, 400)
+    assert math.isclose(adams.personal_exempt, 10.0 + 6.0)
+    assert math.isclose(adams.personal_percent, 100.0 * 16.0 / 400)
+    assert (adams.n_medical, adams.medical_enrolled) == (2, 200)
+    assert math.isclose(adams.medical_exempt, 1.0 + 3.0)
+    assert math.isclose(adams.medical_percent, 2.0)
+    assert got[None].n_schools == 1 and math.isclose(got[None].personal_percent, 4.0)
+    brown = got["Brown"]
+    assert brown.personal_enrolled == 0 and brown.personal_percent is None and brown.medical_percent is None
