@@ -460,3 +460,47 @@ def mean_mmr_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("state", "county").agg(
         F.count(F.lit(1)).alias("n"), F.avg("mmr").alias("mean_mmr_rate")
     )
+
+
+# The two school years the records cover, earlier first.
+SCHOOL_YEARS = ("2017-18", "2018-19")
+
+
+def school_year(c: F.Column) -> F.Column:
+    """School year as ``YYYY-YY``: blanks trimmed, ``/`` read as ``-``; anything else is null."""
+    text = F.replace(F.trim(c), F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}$"), text)
+
+
+def county_rate_trend(
+    spark: SparkSession, folder: str, years: tuple[str, str] = SCHOOL_YEARS
+) -> DataFrame:
+    """Per state and county as written, the mean MMR rate in each of two school years and its change.
+
+    Rows are the school records with the cleaned rate and normalised school year, exact repeats
+    removed; rows whose year is missing or unreadable are left out.  ``change`` is the later
+    mean minus the earlier one, null unless both years have a rate.  One aggregate pass computes
+    both years, so a county is never split across tasks beyond Spark's partial aggregation.
+    """
+    earlier, later = years
+    raw = schools(spark, folder)
+    rows = distinct_rows(
+        raw.select(
+            "state", "county", "name", "type", "enroll",
+            sentinel_to_null("mmr").alias("mmr"),
+            school_year(F.col("school_year")).alias("school_year"),
+        )
+    ).filter(F.col("school_year").isin(earlier, later))
+    in_year = {y: F.col("school_year") == F.lit(y) for y in years}
+    out = rows.groupBy("state", "county").agg(
+        F.count_if(in_year[earlier]).alias("n_earlier"),
+        F.avg(F.when(in_year[earlier], F.col("mmr"))).alias("mean_mmr_earlier"),
+        F.count_if(in_year[later]).alias("n_later"),
+        F.avg(F.when(in_year[later], F.col("mmr"))).alias("mean_mmr_later"),
+    )
+    return out.select(
+        "state", "county",
+        F.lit(earlier).alias("earlier_year"), "n_earlier", "mean_mmr_earlier",
+        F.lit(later).alias("later_year"), "n_later", "mean_mmr_later",
+        (F.col("mean_mmr_later") - F.col("mean_mmr_earlier")).alias("change"),
+    )

@@ -1,11 +1,11 @@
-"""County exemption rates on a small hand-built table with odd rows."""
+"""County exemption rates and county rate trends on small hand-built tables with odd rows."""
 
 from __future__ import annotations
 
 import math
 import os
 
-from fieldbook.plans import exemptions
+from fieldbook.plans import exemptions, schools
 from fieldbook.sources import SCHOOL_REPORTS_SCHEMA
 
 
@@ -40,3 +40,27 @@ def test_county_exemption_rates_hand_computed(spark, scratch):
     assert got[None].n_schools == 1 and math.isclose(got[None].personal_percent, 4.0)
     brown = got["Brown"]
     assert brown.personal_enrolled == 0 and brown.personal_percent is None and brown.medical_percent is None
+
+
+def test_county_rate_trend_reads_messy_years(spark, scratch):
+    def row(county, name, mmr, year):
+        # Made-up school rows for the test.
+        return (None, "Ohio", year, name, "Public", None, county, None, 10, mmr, 95.0, None, None, None, None, None)
+
+    rows = [
+        row("Adams", "A", 90.0, "2017-18"),
+        row("Adams", "A", 90.0, "2017-18"),  # exact repeat, counted once
+        row("Adams", "B", 80.0, " 2017/18"),  # blank and slash are read as 2017-18
+        row("Adams", "C", 96.0, "2018-19"),
+        row("Adams", "D", -1.0, "2018-19"),  # "not reported" rate: a row without a rate
+        row("Adams", "E", 10.0, None),  # no year: left out
+        row("Adams", "F", 10.0, "2019"),  # unreadable year: left out
+        row("Brown", "G", 92.0, "2018-19"),
+    ]
+    spark.createDataFrame(rows, SCHOOL_REPORTS_SCHEMA).write.parquet(os.path.join(scratch, "school_reports.parquet"))
+    got = {r.county: r for r in schools.county_rate_trend(spark, scratch).collect()}
+    adams, brown = got["Adams"], got["Brown"]
+    assert (adams.n_earlier, adams.n_later) == (2, 2)
+    assert math.isclose(adams.mean_mmr_earlier, 85.0) and math.isclose(adams.mean_mmr_later, 96.0)
+    assert math.isclose(adams.change, 11.0)
+    assert (brown.n_earlier, brown.mean_mmr_earlier, brown.change) == (0, None, None)

@@ -10,7 +10,8 @@ from fieldbook.plans import exemptions, maps, reports, schools, trails
 LAZY_JOBS = [
     schools.mean_mmr_by_state, schools.national_means, schools.type_ranking, schools.lowest_states,
     schools.mmr_histogram, schools.rate_density, schools.approx_rate_density, schools.scatter_grid_by_type,
-    schools.school_report_profile, schools.reattach_coordinates, exemptions.exemption_ranges_by_state,
+    schools.school_report_profile, schools.reattach_coordinates, schools.county_rate_trend,
+    exemptions.exemption_ranges_by_state,
     exemptions.exempt_students_by_state, exemptions.county_exemption_rates, trails.tag_prevalence,
     trails.trail_parse_audit, trails.trail_length_histogram,
     maps.threshold_layers, maps.points_in_counties, reports.report_header_check,
