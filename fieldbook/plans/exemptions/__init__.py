@@ -85,12 +85,17 @@ def state_type_counts(rows: DataFrame) -> DataFrame:
     return count_by(rows, ["state", "exemption_type"])
 
 
-def exemptions_by_state(spark: SparkSession, folder: str) -> DataFrame:
+def state_stacks(rows: DataFrame) -> DataFrame:
     """Rows per state and exemption type, with each count's stacked segment in its state."""
-    counts = state_type_counts(load_exemptions(spark, folder))
+    counts = state_type_counts(rows)
     return stack_offsets(counts, "n", ["state"], [F.col("exemption_type").desc()])
 
 
+def exemptions_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per state and exemption type, with each count's stacked segment in its state."""
+    return state_stacks(load_exemptions(spark, folder))
+
+
 def exemption_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each exemption type's percent of its state's exemption rows."""
     counts = state_type_counts(load_exemptions(spark, folder))
@@ -104,7 +109,12 @@ def exemptions_by_state_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def exemption_ranges_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per state and range, ranges in fixed order with % labels, stacked by state."""
-    rows = load_exemptions(spark, folder).filter(F.col("exempt_ranges").isNotNull())
+    return range_stacks(load_exemptions(spark, folder))
+
+
+def range_stacks(rows: DataFrame) -> DataFrame:
+    """Rows per state and range, ranges in fixed order with % labels, stacked by state."""
+    rows = rows.filter(F.col("exempt_ranges").isNotNull())
     counts = count_by(rows, ["state", "exempt_ranges"])
     ordered = order_levels(counts, "exempt_ranges", RANGE_ORDER, "range_order")
     stacked = stack_offsets(ordered, "n", ["exempt_ranges"], [F.col("state").desc()])

@@ -264,19 +264,29 @@ def states_vs_benchmark_overall(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def type_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def type_order(clean: DataFrame) -> DataFrame:
     """School types ordered by mean MMR rate (nulls last), with the one-decimal label."""
-    means = type_means(load_clean_rates(spark, folder)).select("type", "mean_mmr_rate")
+    means = type_means(clean).select("type", "mean_mmr_rate")
     labelled = means.withColumn("mmr_type_one_dig", format_fixed("mean_mmr_rate", 1))
     return add_position(labelled, [sort_key("mean_mmr_rate"), sort_key("type")], "type_order")
 
 
-def lowest_states(spark: SparkSession, folder: str, k: int = 13) -> DataFrame:
+def type_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """School types ordered by mean MMR rate (nulls last), with the one-decimal label."""
+    return type_order(load_clean_rates(spark, folder))
+
+
+def lowest_state_means(clean: DataFrame, k: int = 13) -> DataFrame:
     """The ``k`` states with the lowest mean MMR rate, and any states tied at the cut."""
-    means = mean_by(load_clean_rates(spark, folder), ["state"], {"mean_mmr_rate": "mmr"}, drop_empty=True)
+    means = mean_by(clean, ["state"], {"mean_mmr_rate": "mmr"}, drop_empty=True)
     return top_k_with_ties(means, "mean_mmr_rate", k)
 
 
+def lowest_states(spark: SparkSession, folder: str, k: int = 13) -> DataFrame:
+    """The ``k`` states with the lowest mean MMR rate, and any states tied at the cut."""
+    return lowest_state_means(load_clean_rates(spark, folder), k)
+
+
 # ---------------------------------------------------------------- thresholds
 
 
@@ -324,20 +334,20 @@ def personal_exemption_histogram(spark: SparkSession, folder: str, bins: int = 1
     return histogram(raw, "xper", bins)
 
 
-def _rates_above(clean: DataFrame, floor: float) -> DataFrame:
+def rates_above(clean: DataFrame, floor: float) -> DataFrame:
     long = unpivot_measures(clean.select("mmr", "overall"), [], ["mmr", "overall"], "measure", "value")
     return long.filter(F.col("value").isNotNull() & (F.col("value") > floor))
 
 
 def rate_density(spark: SparkSession, folder: str, floor: float = 75.0) -> DataFrame:
     """Exact Gaussian density of MMR and all-vaccine rates above ``floor``, per measure."""
-    return kernel_density(_rates_above(load_clean_rates(spark, folder), floor), "value", by=["measure"])
+    return kernel_density(rates_above(load_clean_rates(spark, folder), floor), "value", by=["measure"])
 
 
 def approx_rate_density(spark: SparkSession, folder: str, floor: float = 75.0) -> DataFrame:
     """The same density with approximate quartiles and linear binning, bounded memory."""
     return approx_kernel_density(
-        _rates_above(load_clean_rates(spark, folder), floor), "value", by=["measure"]
+        rates_above(load_clean_rates(spark, folder), floor), "value", by=["measure"]
     )
 
 
