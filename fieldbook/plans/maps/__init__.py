@@ -136,20 +136,16 @@ def points_in_states(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def low_rate_hotspots(
-    spark: SparkSession,
-    folder: str,
-    threshold: float = MMR_THRESHOLD,
-    cells_per_degree: int = HOTSPOT_CELLS_PER_DEGREE,
-    min_points: int = HOTSPOT_MIN_POINTS,
-) -> DataFrame:
-    """Clusters of touching grid cells dense in schools below the MMR threshold."""
-    pts = school_points(spark, folder).filter(F.col("mmr") < threshold)
-    scale = F.lit(float(cells_per_degree))
+def _cell(value: str, cells_per_degree: int) -> F.Column:
+    return F.floor(F.col(value) * F.lit(float(cells_per_degree))).cast("long")
+
+
+def hotspot_cells(low_points: DataFrame, cells_per_degree: int, min_points: int) -> DataFrame:
+    """Hot cells of the given points (at least ``min_points`` each) labelled with their cluster."""
     cells = (
-        pts.groupBy(
-            F.floor(F.col("lng") * scale).cast("long").alias("cell_x"),
-            F.floor(F.col("lat") * scale).cast("long").alias("cell_y"),
+        low_points.groupBy(
+            _cell("lng", cells_per_degree).alias("cell_x"),
+            _cell("lat", cells_per_degree).alias("cell_y"),
         )
         .agg(F.count(F.lit(1)).alias("n_below"))
         .filter(F.col("n_below") >= min_points)
@@ -162,5 +158,45 @@ def low_rate_hotspots(
     )
 
 
+def low_rate_hotspots(
+    spark: SparkSession,
+    folder: str,
+    threshold: float = MMR_THRESHOLD,
+    cells_per_degree: int = HOTSPOT_CELLS_PER_DEGREE,
+    min_points: int = HOTSPOT_MIN_POINTS,
+) -> DataFrame:
+    """Clusters of touching grid cells dense in schools below the MMR threshold."""
+    pts = school_points(spark, folder).filter(F.col("mmr") < threshold)
+    return hotspot_cells(pts, cells_per_degree, min_points)
+
+
+def low_rate_hotspot_schools(
+    spark: SparkSession,
+    folder: str,
+    threshold: float = MMR_THRESHOLD,
+    cells_per_degree: int = HOTSPOT_CELLS_PER_DEGREE,
+    min_points: int = HOTSPOT_MIN_POINTS,
+) -> DataFrame:
+    """Every school below the threshold that lies in a hot cell, with its cell and cluster.
+
+    The rows are the points counted by :func:`low_rate_hotspots`, so per cluster their number is
+    its ``cluster_points``.  The points are equi-joined to the hot cells on the cell indices; a
+    cell holding a large share of the points is split by adaptive skew-join handling.
+    """
+    pts = school_points(spark, folder).filter(F.col("mmr") < threshold)
+    cells = hotspot_cells(pts, cells_per_degree, min_points).select(
+        "cell_x", "cell_y", "cluster_x", "cluster_y", "cluster_cells"
+    )
+    located = pts.select(
+        "state", "name", "type", "enroll", "mmr", "overall", "lng", "lat",
+        _cell("lng", cells_per_degree).alias("cell_x"),
+        _cell("lat", cells_per_degree).alias("cell_y"),
+    )
+    return located.join(cells, ["cell_x", "cell_y"]).select(
+        "state", "name", "type", "enroll", "mmr", "overall", "lng", "lat",
+        "cell_x", "cell_y", "cluster_x", "cluster_y", "cluster_cells",
+    )
+
+
 def boundary_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "boundary_vertices")
