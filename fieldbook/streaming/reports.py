@@ -259,7 +259,10 @@ def merge_arrivals(
     contents = records.withColumn("bucket", _bucket(F.col("file_name"), buckets)).unionByName(
         registry.withColumn("bucket", _bucket(F.col("file_name"), buckets))
     )
-    contents.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    # Cluster rows by bucket so a bucket is written as a few files rather than one per task;
+    # REBALANCE (unlike repartition) lets adaptive execution split a bucket holding a very large
+    # file name over several tasks.
+    contents.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
