@@ -83,13 +83,9 @@ def tag_prevalence(
 
     The denominator includes source rows that had no tag, so percentages need not add to 100.
     """
-    total = source.agg(F.count(F.lit(1)).alias("__total"))
+    total = source.agg(F.count(F.lit(1)).alias("__total")).scalar()
     counts = exploded.groupBy(tag).agg(F.count(F.lit(1)).alias(number))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .withColumn(percent, F.try_divide(F.col(number), F.col("__total")) * F.lit(100))
-        .drop("__total")
-    )
+    return counts.withColumn(percent, F.try_divide(F.col(number), total) * F.lit(100))
 
 
 def threshold_share(

@@ -1,7 +1,8 @@
 """Histograms, value frequencies, kernel density curves and scatter grids.
 
-All of them reduce the data with partial aggregates before anything is joined or exploded, and
-what they broadcast is one row of statistics per group.
+All of them reduce the data with partial aggregates before anything is joined or exploded.
+Statistics are joined back per group on null-safe keys; without groups, the one row of
+statistics is used through scalar subqueries, so no join is planned.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def _stats_join(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach each group's statistics; without groups, the single row's values as scalars."""
     if by:
         return _key_join(df, stats, by)
-    return df.crossJoin(F.broadcast(stats))
+    return df.withColumns({c: stats.select(c).scalar() for c in stats.columns})
 
 
 def histogram(
@@ -187,7 +189,7 @@ def kernel_density(
         .groupBy(*by)
         .agg(F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss"))
     )
-    stats = _key_join(stats, var, by) if by else stats.crossJoin(var)
+    stats = _key_join(stats, var, by) if by else stats.withColumn("__ss", var.select("__ss").scalar())
     sd = F.sqrt(F.col("__ss") / (F.col("__n") - 1))
     iqr = F.col("__q")[1] - F.col("__q")[0]
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), sd, iqr, F.col("__min"))).select(

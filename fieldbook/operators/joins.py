@@ -24,10 +24,11 @@ def natural_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | N
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row table (a global aggregate) to every row.
 
-    The one-row side is broadcast; it is a global aggregate, so its size is one row by
-    construction, and the join adds no shuffle of ``df``.
+    Each column becomes a scalar subquery: Spark computes the one row once (subqueries over the
+    same table are merged into one job) and uses its values as constants in ``df``'s plan, so no
+    join is planned and ``df`` is not shuffled.  A table with more than one row fails the query.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def first_match_join(

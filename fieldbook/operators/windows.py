@@ -17,12 +17,8 @@ def share_of_total(df: DataFrame, count: str, by: Sequence[str] = (), alias: str
     if by:
         total = F.sum(count).over(Window.partitionBy(*by))
         return df.withColumn(alias, F.try_divide(F.col(count) * F.lit(100.0), total))
-    total = df.agg(F.sum(count).alias("__total"))
-    return (
-        df.crossJoin(F.broadcast(total))
-        .withColumn(alias, F.try_divide(F.col(count) * F.lit(100.0), F.col("__total")))
-        .drop("__total")
-    )
+    total = df.agg(F.sum(count).alias("__total")).scalar()
+    return df.withColumn(alias, F.try_divide(F.col(count) * F.lit(100.0), total))
 
 
 def stack_offsets(
