@@ -9,7 +9,8 @@ WITH clean AS (
 ),
 means AS (SELECT state, avg(mmr) AS mean_mmr_rate FROM clean GROUP BY state HAVING count(mmr) > 0),
 bench AS (SELECT avg(mean_mmr_rate) AS benchmark FROM means)
-SELECT state, mean_mmr_rate, benchmark,
-       'Mean U.S. Rate (' || CAST(CAST(round_even(benchmark, 0) AS BIGINT) AS VARCHAR) || ')' AS benchmark_label,
-       mean_mmr_rate < benchmark AS below_benchmark
-FROM means CROSS JOIN bench
+SELECT state, mean_mmr_rate, (SELECT benchmark FROM bench) AS benchmark,
+       'Mean U.S. Rate (' || CAST(CAST(round_even((SELECT benchmark FROM bench), 0) AS BIGINT) AS VARCHAR) || ')'
+           AS benchmark_label,
+       mean_mmr_rate < (SELECT benchmark FROM bench) AS below_benchmark
+FROM means
