@@ -71,6 +71,48 @@ def mean_by(
     return out
 
 
+def group_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    flags: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Additive statistics per key group, from which coarser counts and means roll up exactly.
+
+    Columns: ``keys``, ``n`` (rows), ``n_<m>`` and ``sum_<m>`` (count and sum of the non-null
+    values of each measure), and ``n_<flag>`` (rows where each flag condition is true).  Computed
+    once over a large table, the result has one row per key combination, and every count or
+    mean by a subset of the keys can be read from it without scanning the table again.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for m in measures:
+        aggs += [F.count(m).alias(f"n_{m}"), F.sum(m).alias(f"sum_{m}")]
+    aggs += [F.count_if(cond).alias(f"n_{name}") for name, cond in (flags or {}).items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def rollup_counts(stats: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Counts per ``keys`` summed from :func:`group_stats` columns (output name: stats column)."""
+    return stats.groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(name) for name, c in columns.items()]
+    )
+
+
+def rollup_means(
+    stats: DataFrame, keys: Sequence[str], measures: dict[str, str], drop_empty: bool = False
+) -> DataFrame:
+    """:func:`mean_by` computed from :func:`group_stats` (output name: measure).
+
+    A group's mean is the sum of its values over their count, null when it has no value.
+    """
+    out = stats.groupBy(*keys).agg(
+        *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(name) for name, m in measures.items()]
+    )
+    if drop_empty:
+        out = out.dropna(how="all", subset=list(measures))
+    return out
+
+
 def mean_of_means(group_means: DataFrame, column: str, alias: str = "benchmark") -> DataFrame:
     """One row: the unweighted mean of per-group means, each group counting once."""
     return group_means.agg(F.avg(column).alias(alias))
@@ -103,6 +145,12 @@ def threshold_share(
         F.count_if(c > threshold).alias("n_above"),
         F.count_if(c.isNull()).alias("n_missing"),
     )
+    return with_threshold_shares(out)
+
+
+def with_threshold_shares(counts: DataFrame) -> DataFrame:
+    """Add ``share_below`` and ``share_above`` to per-group threshold counts."""
+    out = counts
     present = F.col("n_total") - F.col("n_missing")
     return out.withColumns(
         {

@@ -153,7 +153,11 @@ def count_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_counts(clean: DataFrame) -> DataFrame:
-    counts = count_by(clean, ["state"])
+    return rank_state_counts(count_by(clean, ["state"]))
+
+
+def rank_state_counts(counts: DataFrame) -> DataFrame:
+    """Per-state counts with position by count ascending, then state."""
     return add_position(counts, [sort_key("n"), sort_key("state")])
 
 
@@ -163,7 +167,11 @@ def schools_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_counts(clean: DataFrame) -> DataFrame:
-    counts = count_by(clean.filter(F.col("type").isNotNull()), ["type"])
+    return rank_type_counts(count_by(clean.filter(F.col("type").isNotNull()), ["type"]))
+
+
+def rank_type_counts(counts: DataFrame) -> DataFrame:
+    """Per-type counts with position by count descending, then type."""
     return add_position(counts, [sort_key("n", descending=True), sort_key("type")])
 
 
@@ -185,6 +193,11 @@ def national_mean_rates(clean: DataFrame) -> DataFrame:
     means = clean.agg(
         F.avg("mmr").alias("mean_mmr_rate"), F.avg("overall").alias("mean_allvax_rate")
     )
+    return round_national_means(means)
+
+
+def round_national_means(means: DataFrame) -> DataFrame:
+    """Add the whole-number roundings the report prints to the national means."""
     return means.withColumns(
         {
             "mean_mmr_rounded": round_half_even("mean_mmr_rate", 0),
@@ -200,7 +213,11 @@ def national_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_means(clean: DataFrame, rate: str, alias: str) -> DataFrame:
     """Mean of ``rate`` per state; states with no value dropped; position by mean descending."""
-    means = mean_by(clean, ["state"], {alias: rate}, drop_empty=True)
+    return rank_state_means(mean_by(clean, ["state"], {alias: rate}, drop_empty=True), alias)
+
+
+def rank_state_means(means: DataFrame, alias: str) -> DataFrame:
+    """Per-state means with position by mean descending, then state."""
     return add_position(means, [sort_key(alias, descending=True), sort_key("state")])
 
 
@@ -266,7 +283,12 @@ def states_vs_benchmark_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_order(clean: DataFrame) -> DataFrame:
     """School types ordered by mean MMR rate (nulls last), with the one-decimal label."""
-    means = type_means(clean).select("type", "mean_mmr_rate")
+    return order_types(type_means(clean))
+
+
+def order_types(type_mean_table: DataFrame) -> DataFrame:
+    """Types by mean MMR rate (nulls last) with the one-decimal label, from per-type means."""
+    means = type_mean_table.select("type", "mean_mmr_rate")
     labelled = means.withColumn("mmr_type_one_dig", format_fixed("mean_mmr_rate", 1))
     return add_position(labelled, [sort_key("mean_mmr_rate"), sort_key("type")], "type_order")
 
@@ -278,8 +300,12 @@ def type_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowest_state_means(clean: DataFrame, k: int = 13) -> DataFrame:
     """The ``k`` states with the lowest mean MMR rate, and any states tied at the cut."""
-    means = mean_by(clean, ["state"], {"mean_mmr_rate": "mmr"}, drop_empty=True)
-    return top_k_with_ties(means, "mean_mmr_rate", k)
+    return lowest_of(mean_by(clean, ["state"], {"mean_mmr_rate": "mmr"}, drop_empty=True), k)
+
+
+def lowest_of(state_mmr_means: DataFrame, k: int = 13) -> DataFrame:
+    """The ``k`` lowest of per-state MMR means, with ties at the cut."""
+    return top_k_with_ties(state_mmr_means, "mean_mmr_rate", k)
 
 
 def lowest_states(spark: SparkSession, folder: str, k: int = 13) -> DataFrame:

@@ -102,3 +102,13 @@ def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int =
         f"rows differ: spark {sum(got.values())} vs sql {sum(expected.values())}; "
         f"only in spark {extra}; only in sql {missing}"
     )
+
+
+def same_rows(a: DataFrame, b: DataFrame, digits: int = 9) -> bool:
+    """True when two DataFrames hold the same rows, compared as :func:`diff` compares them."""
+    got, expected = spark_rows(a, digits), spark_rows(b, digits)
+    if got == expected:
+        return True
+    return _pair_within(
+        list((got - expected).elements()), list((expected - got).elements()), 10.0 ** -(digits - 1)
+    )

@@ -1,4 +1,8 @@
-"""The report job writes the same tables as the standalone queries, from its snapshots."""
+"""The report job writes the same tables as the standalone queries, from its snapshots.
+
+The rolled-up means are sums over counts of per-group sums, so they are compared with the
+standalone means to nine significant digits, as everywhere else.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,15 @@ import os
 
 import pytest
 
-from compare import spark_rows
+from compare import same_rows
 from conftest import data_folder
 from fieldbook.plans import coverage, exemptions, schools
 
 STANDALONE = {
     "clean_rates": lambda spark, folder: schools.clean_rate_rows(schools.schools(spark, folder)),
     "exemptions": lambda spark, folder: exemptions.load_exemptions(spark, folder),
+    "rate_stats": lambda spark, folder: coverage.rate_stats(schools.load_clean_rates(spark, folder)),
+    **{name: getattr(schools, name) for name in coverage.RATE_STAT_TABLES},
     **{name: getattr(schools, name) for name in coverage.CLEAN_RATE_TABLES},
     **{name: getattr(exemptions, name) for name in coverage.EXEMPTION_TABLES},
 }
@@ -28,7 +34,7 @@ def test_report_tables_match_standalone_queries(spark, scratch, dataset):
         written = spark.read.parquet(listing[name].path)
         expected = job(spark, folder)
         assert written.columns == expected.columns, name
-        assert spark_rows(written) == spark_rows(expected), name
+        assert same_rows(written, expected), name
         assert listing[name].n_rows == expected.count(), name
 
 
