@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_folder
 from fieldbook.plans import exemptions, maps, reports, schools, trails
+from fieldbook.sources import spread
 
 LAZY_JOBS = [
     schools.mean_mmr_by_state, schools.national_means, schools.type_ranking, schools.lowest_states,
@@ -47,3 +48,13 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(trails.trip_type_counts(spark, data_folder("sf0.001")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert schema == "struct<length:string>"
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread(wide) is wide
