@@ -332,3 +332,11 @@ def test_clean_rates_idempotent_and_partition_independent(spark):
     assert sorted((r.state, round(r.m, 9), r.position) for r in a) == sorted(
         (r.state, round(r.m, 9), r.position) for r in b
     )
+
+
+def test_connected_cells_refuses_unconverged_labels(spark):
+    chain = spark.createDataFrame([(i, 0) for i in range(64)], "cell_x long, cell_y long")
+    with pytest.raises(RuntimeError):
+        connected_cells(chain, max_rounds=1)
+    labelled = connected_cells(chain).collect()
+    assert {(r.cluster_x, r.cluster_y, r.cluster_cells) for r in labelled} == {(0, 0, 64)}
