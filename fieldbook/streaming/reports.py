@@ -279,12 +279,15 @@ def run_upsert_merge(
     table: str,
     root: str,
     pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 100,
     available_now: bool = True,
     buckets: int = MERGE_BUCKETS,
 ) -> StreamingQuery:
     """Merge arriving report files into the persistent table at ``table``, batch by batch.
 
+    A micro-batch takes up to ``max_files_per_trigger`` landed files, so each rewrite of a
+    bucket serves many arrivals; the table does not depend on where the batches are cut.
+
     Rejected lines are quarantined under ``root/rejects/batch_id=N``; progress is checkpointed in
     ``root/checkpoint``.  Within a batch arrivals are ordered by ``received_at``, then
     ``file_id``, and across batches the held arrival is compared with the new ones, so the table
