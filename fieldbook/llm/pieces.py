@@ -27,7 +27,7 @@ SPACE = "▁"  # how vocabularies write a space
 #: A character spelled in bytes costs more than any piece.
 BYTE_SCORE = -30.0
 #: Words whose pieces a task remembers; past this it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 SEGMENT = re.compile(r" *[^ ]+| +")
 
 Vocabulary = tuple[tuple[str, bool], ...]
