@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldbook.session import checkpoint_root
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths are summed in pages of this many, then within each page, so no window holds them all.
 PAGE = 4096
@@ -101,4 +103,6 @@ def truncated_totals(sums: DataFrame, limits: list[int]) -> DataFrame:
 
 
 def token_count_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    return with_suffix_sums(length_histogram(docs, rank_file(tokenizer_folder)))
+    """Encode ``docs`` once and answer every context limit; see ``with_suffix_sums``."""
+    checkpoint_root(docs.sparkSession)
+    return with_suffix_sums(length_histogram(docs, rank_file(tokenizer_folder)).checkpoint())
