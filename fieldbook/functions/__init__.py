@@ -10,14 +10,12 @@ from fieldbook.functions.values import (
     classify_text,
     concat_label,
     format_fixed,
-    nan_to_null,
     percent_label,
     recode_values,
     regex_rewrite,
     round_half_even,
     scale_percent,
     sentinel_to_null,
-    text_suffix,
     to_integer,
     to_number,
 )
@@ -35,7 +33,6 @@ __all__ = [
     "dedupe_names",
     "format_fixed",
     "is_balanced",
-    "nan_to_null",
     "parse_fields",
     "percent_label",
     "recode_values",
@@ -44,7 +41,6 @@ __all__ = [
     "scale_percent",
     "sentinel_to_null",
     "split_fields",
-    "text_suffix",
     "to_integer",
     "to_number",
     "unquote",

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode decomposition.
 
-    Covers Latin-1 Supplement through Latin Extended-B (U+00C0-U+024F): a letter is mapped when its
+    Covers Latin-1 Supplement through Latin Extended-B (U+00C0-U+024F) and Latin Extended Additional
+    (U+1E00-U+1EFF): a letter is mapped when its
     canonical decomposition is an ASCII letter followed by combining marks only.
     """
     accented, plain = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         base, marks = decomposed[0], decomposed[1:]
@@ -36,11 +37,12 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED, UNACCENTED = _accent_table()
+COMBINING = "[\u0300-\u036f]"
 
 
 def strip_accents(c: Column) -> Column:
-    """Replace accented Latin letters by their base letter."""
-    return F.translate(c, ACCENTED, UNACCENTED)
+    """Replace accented Latin letters by their base letter and drop accents written on their own."""
+    return F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), COMBINING, "")
 
 
 def clean_name(c: Column | str) -> Column:
@@ -66,6 +68,7 @@ def clean_name_text(name: str) -> str:
         else ch
         for ch in s
     )
+    s = re.sub(COMBINING, "", s)
     s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", s)
     s = s.lower()
     s = re.sub(r"[^a-z0-9]+", "_", s)

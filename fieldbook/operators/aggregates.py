@@ -49,11 +49,6 @@ def mean_strict(c: str | Column) -> Column:
     return F.when(F.count(col) == F.count(F.lit(1)), F.avg(col))
 
 
-def count_missing(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.count_if(col.isNull())
-
-
 def mean_by(
     df: DataFrame,
     keys: Sequence[str],

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from fieldbook.functions.values import recode_values
 
 
-def order_levels(df: DataFrame, column: str, levels: Sequence[str], alias: str | None = None) -> DataFrame:
+def order_levels(
+    df: DataFrame, column: str, levels: Sequence[str], alias: str | None = None, complete: bool = False
+) -> DataFrame:
     """Listed levels first, in the given order (1, 2, ...); unlisted values after them.
 
     Unlisted values are ordered by value, starting at ``len(levels) + 1``, computed over the
-    distinct values only.
+    distinct values only.  That takes a second pass over ``df``; say ``complete`` where the column
+    can hold no others, and any that do turn up share the place after the last level.
     """
     alias = alias or f"{column}_order"
     listed = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(column)).cast("int")
+    if complete:
+        return df.withColumn(alias, F.when(listed > 0, listed).otherwise(len(levels) + 1))
     out = df.withColumn(alias, F.when(listed > 0, listed))
     unlisted = (
         out.filter(F.col(alias).isNull()).select(F.col(column).alias("__level")).distinct()

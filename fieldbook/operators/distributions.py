@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # exp(-z * z / 2) underflows to exactly 0.0 in double precision once z * z / 2 > 745.2, that is
 # for |z| > 38.6.  Kernel terms farther than this many bandwidths add exactly nothing to a sum.
 KERNEL_REACH = 40.0
+# Parts that a group's rows are spread over where they meet its statistics.
+SALTS = 64
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -34,10 +36,16 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def _stats_join(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach each group's statistics; without groups, the single row's values as scalars."""
+def _stats_join(df: DataFrame, stats: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Attach each group's statistics; without groups, the single row's values as scalars.
+
+    Few groups may hold most rows.  Statistics are repeated once per salt, and rows take theirs from
+    ``value``, so that a join which shuffles spreads each group over many tasks.
+    """
     if by:
-        return _key_join(df, stats, by)
+        salted = stats.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        own = df.withColumn("__salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int"))
+        return _key_join(own, salted, [*by, "__salt"]).drop("__salt")
     return df.withColumns({c: stats.select(c).scalar() for c in stats.columns})
 
 
@@ -73,11 +81,12 @@ def histogram(
         return F.greatest(F.lit(0), raw).cast("int")
 
     stats = stats.withColumn("__last", bin_of(F.col("__max")))
+    support = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
     counts = (
-        _stats_join(vals, stats.select(*by, "__w", "__origin"), by)
+        _stats_join(support, stats.select(*by, "__w", "__origin"), by, "__x")
         .withColumn("bin", bin_of(F.col("__x")))
         .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("__c").alias("n"))
     )
     grid = stats.select(
         *by, "__w", "__origin", F.explode(F.sequence(F.lit(0), F.col("__last"))).alias("bin")
@@ -111,23 +120,58 @@ def _bandwidth(n: Column, sd: Column, iqr: Column, minimum: Column) -> Column:
     return F.lit(0.9) * lo * F.pow(n, F.lit(-0.2))
 
 
+def _quartiles(support: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact first and third quartile per group of weighted values ``(by, __v, __c)``.
+
+    They interpolate linearly between order statistics.  Values are ranked within those that share three
+    leading digits, and each such range begins where the counts before it end; no task holds a group.
+    """
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs("__v"))) - 2)
+    ranged = support.withColumn("__r", F.when(F.col("__v") == 0, 0.0).otherwise(F.floor(F.col("__v") / scale) * scale))
+    counts = ranged.groupBy(*by, "__r").agg(F.sum("__c").alias("__in"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    begins = counts.select(
+        *by, "__r", F.coalesce(F.sum("__in").over(earlier), F.lit(0)).alias("__before"), F.sum("__in").over(group).alias("__n")
+    )
+    within = Window.partitionBy(*by, "__r").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("__before") + F.sum("__c").over(within)
+    ranked = _key_join(ranged, begins, [*by, "__r"]).withColumn("__end", end)
+
+    def statistic(rank: Column) -> Column:
+        return F.max(F.when((F.col("__end") > rank) & (F.col("__end") - F.col("__c") <= rank), F.col("__v")))
+
+    out = []
+    for name, p in (("__q1", 0.25), ("__q3", 0.75)):
+        at = (F.col("__n") - 1) * F.lit(p)
+        low, high = statistic(F.floor(at)), statistic(F.ceil(at))
+        out.append((low + (high - low) * F.max(at - F.floor(at))).alias(name))
+    return ranked.groupBy(*by).agg(*out)
+
+
+def _with_columns_of(stats: DataFrame, more: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put two tables of one row per group side by side."""
+    if by:
+        return _key_join(stats, more, by)
+    return stats.withColumns({c: more.select(c).scalar() for c in more.columns})
+
+
 def _density_from_weights(
     weights: DataFrame,
     stats: DataFrame,
     by: Sequence[str],
     grid_points: int,
-    kernel_reach: float = KERNEL_REACH,
 ) -> DataFrame:
     """Sum Gaussian kernels of weighted support points ``(by, __v, __c)`` on an even grid.
 
-    Each support point is expanded only to the grid points within ``kernel_reach`` bandwidths
-    (by default the distance beyond which its kernel is exactly zero), then the contributions
+    Each support point is expanded only to the grid points within ``KERNEL_REACH`` bandwidths
+    (beyond which its kernel is exactly zero), then the contributions
     are summed per grid point.
     """
     last = grid_points - 1
     step = (F.col("__max") - F.col("__min")) / F.lit(last)
-    joined = _stats_join(weights, stats, by)
-    reach = F.lit(kernel_reach) * F.col("__h")
+    joined = _stats_join(weights, stats, by, "__v")
+    reach = F.lit(KERNEL_REACH) * F.col("__h")
     lo_idx = F.greatest(F.lit(0), F.ceil((F.col("__v") - reach - F.col("__min")) / step))
     hi_idx = F.least(F.lit(last), F.floor((F.col("__v") + reach - F.col("__min")) / step))
     lo_idx = F.when(step > 0, lo_idx).otherwise(F.lit(0)).cast("int")
@@ -179,19 +223,18 @@ def kernel_density(
             F.sum(F.col("__c") * F.col("__v")).alias("__s1"),
             F.min("__v").alias("__min"),
             F.max("__v").alias("__max"),
-            F.percentile(F.col("__v"), [0.25, 0.75], F.col("__c")).alias("__q"),
         )
         .filter(F.col("__n") >= 2)
     )
     mean_by = stats.select(*by, (F.col("__s1") / F.col("__n")).alias("__mean"))
     var = (
-        _stats_join(support, mean_by, by)
+        _stats_join(support, mean_by, by, "__v")
         .groupBy(*by)
         .agg(F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss"))
     )
-    stats = _key_join(stats, var, by) if by else stats.withColumn("__ss", var.select("__ss").scalar())
+    stats = _with_columns_of(_with_columns_of(stats, var, by), _quartiles(support, by), by)
     sd = F.sqrt(F.col("__ss") / (F.col("__n") - 1))
-    iqr = F.col("__q")[1] - F.col("__q")[0]
+    iqr = F.col("__q3") - F.col("__q1")
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), sd, iqr, F.col("__min"))).select(
         *by, "__n", "__h", "__min", "__max"
     )
@@ -199,23 +242,16 @@ def kernel_density(
 
 
 def approx_kernel_density(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    grid_points: int = 512,
-    nodes_per_bandwidth: int = 20,
-    quantile_accuracy: int = 100_000,
-    kernel_reach: float = 10.0,
+    df: DataFrame, value: str, by: Sequence[str] = (), grid_points: int = 512, nodes_per_bandwidth: int = 20
 ) -> DataFrame:
-    """Gaussian kernel density with bounded memory for any number of distinct values.
+    """Gaussian kernel density with bounded kernel work for any number of distinct values.
 
-    Quartiles come from ``percentile_approx`` and the values are linearly binned onto nodes
-    ``nodes_per_bandwidth`` per bandwidth apart (each value splits its weight between the two
-    nearest nodes), so the state per group is bounded by the node count.  Linear binning at this
-    spacing changes each density by well under 1% of the peak.  Kernels are cut off
-    ``kernel_reach`` bandwidths from their centre, where they are below 1e-21 of their peak.
+    The values are linearly binned onto nodes ``nodes_per_bandwidth`` per bandwidth apart (each
+    value splits its weight between the two nearest nodes), so kernels are summed over a bounded number
+    of nodes.  Linear binning at this spacing changes each density by well under 1% of the peak.
     """
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).filter(_finite(F.col("__v")))
+    counted = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
     stats = (
         vals.groupBy(*by)
         .agg(
@@ -223,18 +259,18 @@ def approx_kernel_density(
             F.stddev_samp("__v").alias("__sd"),
             F.min("__v").alias("__min"),
             F.max("__v").alias("__max"),
-            F.percentile_approx("__v", [0.25, 0.75], quantile_accuracy).alias("__q"),
         )
         .filter(F.col("__n") >= 2)
     )
-    iqr = F.col("__q")[1] - F.col("__q")[0]
+    stats = _with_columns_of(stats, _quartiles(counted, by), by)
+    iqr = F.col("__q3") - F.col("__q1")
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), F.col("__sd"), iqr, F.col("__min")))
     stats = stats.withColumn("__delta", F.col("__h") / F.lit(nodes_per_bandwidth)).select(
         *by, "__n", "__h", "__min", "__max", "__delta"
     )
     t = (F.col("__v") - F.col("__min")) / F.col("__delta")
     binned = (
-        _stats_join(vals, stats.select(*by, "__min", "__delta"), by)
+        _stats_join(counted, stats.select(*by, "__min", "__delta"), by, "__v")
         .withColumn("__t", t)
         .withColumn("__j", F.floor("__t"))
         .withColumn("__f", F.col("__t") - F.col("__j"))
@@ -242,8 +278,8 @@ def approx_kernel_density(
             *by,
             F.explode(
                 F.array(
-                    F.struct(F.col("__j").alias("j"), (F.lit(1.0) - F.col("__f")).alias("w")),
-                    F.struct((F.col("__j") + 1).alias("j"), F.col("__f").alias("w")),
+                    F.struct(F.col("__j").alias("j"), ((F.lit(1.0) - F.col("__f")) * F.col("__c")).alias("w")),
+                    F.struct((F.col("__j") + 1).alias("j"), (F.col("__f") * F.col("__c")).alias("w")),
                 )
             ).alias("__node"),
         )
@@ -251,10 +287,10 @@ def approx_kernel_density(
         .agg(F.sum("__node.w").alias("__c"))
         .filter(F.col("__c") != 0)
     )
-    support = _stats_join(binned, stats.select(*by, "__min", "__delta"), by).select(
+    support = _stats_join(binned, stats.select(*by, "__min", "__delta"), by, "__j").select(
         *by, (F.col("__min") + F.col("__j") * F.col("__delta")).alias("__v"), "__c"
     )
-    return _density_from_weights(support, stats.drop("__delta"), by, grid_points, kernel_reach)
+    return _density_from_weights(support, stats.drop("__delta"), by, grid_points)
 
 
 def scatter_grid(

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.operators.broadcast import bounded_broadcast
-
 
 def make_points(
     df: DataFrame, x: str = "lng", y: str = "lat", srid: int = 4326, alias: str = "geometry"
@@ -76,7 +74,6 @@ def locate_points(
     x: str = "x",
     y: str = "y",
     cell: float = 1.0,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Assign points to the regions that contain them.
 
@@ -86,17 +83,15 @@ def locate_points(
     for; points inside no region get one row with null region keys.  A point inside two regions
     (on a shared border) gets a row for each.
 
+    A point whose coordinates are missing, not finite or too far off for any map is inside none.
+
     ``cell`` (in coordinate units) sets the grid used to find candidate regions and edge bands.
-    The region-side tables are broadcast when they hold at most ``broadcast_rows`` rows.
     """
     keys = list(region_keys)
     pts = points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("weight"))
     px, py = F.col(x), F.col(y)
-    # Coordinates must be finite; far-off junk values would overflow the integer cell index.
-    pts = pts.filter(
-        px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)
-        & (F.abs(px) < 1e12) & (F.abs(py) < 1e12)
-    )
+    # Far-off values would overflow the integer cell index; without a cell a point meets no region.
+    on_map = ~F.isnan(px) & ~F.isnan(py) & (F.abs(px) < 1e12) & (F.abs(py) < 1e12)
 
     boxes = edges.groupBy(*keys).agg(
         F.least(F.min("x1"), F.min("x2")).alias("__xmin"),
@@ -124,14 +119,10 @@ def locate_points(
             ).alias("__cy"),
         )
     )
-    region_cells = bounded_broadcast(
-        region_cells.withColumnsRenamed({"__cx": "__rcx", "__cy": "__rcy"}), broadcast_rows
-    )
-    bands = bounded_broadcast(
-        bands.withColumnsRenamed({k: f"__b_{k}" for k in keys} | {"__cy": "__bcy"}), broadcast_rows
-    )
+    region_cells = region_cells.withColumnsRenamed({"__cx": "__rcx", "__cy": "__rcy"})
+    bands = bands.withColumnsRenamed({k: f"__b_{k}" for k in keys} | {"__cy": "__bcy"})
 
-    located = pts.withColumns({"__cx": F.floor(px / c), "__cy": F.floor(py / c)})
+    located = pts.withColumns({"__cx": F.when(on_map, F.floor(px / c)), "__cy": F.when(on_map, F.floor(py / c))})
     in_box = (
         (F.col("__cx") == F.col("__rcx")) & (F.col("__cy") == F.col("__rcy"))
         & (px >= F.col("__xmin")) & (px <= F.col("__xmax"))

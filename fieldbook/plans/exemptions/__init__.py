@@ -116,7 +116,7 @@ def range_stacks(rows: DataFrame) -> DataFrame:
     """Rows per state and range, ranges in fixed order with % labels, stacked by state."""
     rows = rows.filter(F.col("exempt_ranges").isNotNull())
     counts = count_by(rows, ["state", "exempt_ranges"])
-    ordered = order_levels(counts, "exempt_ranges", RANGE_ORDER, "range_order")
+    ordered = order_levels(counts, "exempt_ranges", RANGE_ORDER, "range_order", complete=True)
     stacked = stack_offsets(ordered, "n", ["exempt_ranges"], [F.col("state").desc()])
     labels = F.create_map(*[F.lit(x) for kv in RANGE_PERCENT_LABELS.items() for x in kv])
     return stacked.select(

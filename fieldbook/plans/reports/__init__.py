@@ -28,17 +28,18 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "report_lines"))
 
 
-def ingest(lines: DataFrame, output_path: str) -> tuple[str, str]:
+def ingest(lines: DataFrame, output_path: str) -> DataFrame:
     """Parse report lines once and write records and quarantined lines side by side.
 
-    One job writes ``output_path/status=accepted`` and ``output_path/status=rejected``; the
-    returned paths name the two tables.  The write replaces any previous copy.
+    One job writes ``output_path/status=accepted`` and ``output_path/status=rejected``, in place
+    of any previous copy.  Returns the accepted records; none if no line was accepted.
     """
     classified = classify_lines(lines).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
     snapshot_write(classified, output_path, partition_by=["status"])
-    return f"{output_path}/status=accepted", f"{output_path}/status=rejected"
+    saved = snapshot_read(lines.sparkSession, output_path, classified.schema)
+    return accepted_records(saved.filter(F.col("status") == "accepted"))
 
 
 def report_file_ingest(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
@@ -46,9 +47,7 @@ def report_file_ingest(spark: SparkSession, folder: str, output_path: str | None
 
     Rejected lines are written to the quarantine table beside the records.
     """
-    path = output_path or scratch_path(spark, "report_ingest")
-    accepted, _ = ingest(report_lines(spark, folder), path)
-    return accepted_records(spark.read.parquet(accepted).withColumn("reason", F.lit(None).cast("string")))
+    return ingest(report_lines(spark, folder), output_path or scratch_path(spark, "report_ingest"))
 
 
 def report_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +106,7 @@ def report_snapshot_refresh(spark: SparkSession, folder: str, output_path: str |
     Rerunning on the same input writes the same rows.
     """
     root = output_path or scratch_path(spark, "report_refresh")
-    accepted, _ = ingest(latest_lines(report_lines(spark, folder)), f"{root}/records")
-    records = spark.read.parquet(accepted)
+    records = ingest(latest_lines(report_lines(spark, folder)), f"{root}/records")
     snapshot_write(clean_rate_rows(records), f"{root}/clean_rates")
     snapshot_write(exemption_rows(records), f"{root}/exemptions")
     return snapshot_read(spark, f"{root}/clean_rates")

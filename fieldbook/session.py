@@ -8,7 +8,6 @@ laptop), a fresh private folder is created once per session; on a cluster the se
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint folder for a table written by this run."""
     root = checkpoint_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local helper code can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

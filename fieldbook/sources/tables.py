@@ -7,6 +7,8 @@ scan reach the Parquet reader (``ReadSchema`` / ``PushedFilters`` in the plan).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,9 +109,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def _blank_to_null(c: Column) -> Column:
-    trimmed = F.trim(c)
-    return F.when((trimmed != "") & (trimmed != "NA"), trimmed)
+#: What counts as a number in text; casts alone would also take ``5d`` and ``Infinity``.
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+#: Headers of submitted files that name a column otherwise than the tables do.
+CSV_HEADERS = {"index": "school_index", "year": "school_year"}
 
 
 def csv_scan(
@@ -130,7 +133,7 @@ def csv_scan(
                        ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
         return spark.read.options(**options).csv(path)
     raw = spark.read.options(**options).csv(path)
-    by_lower = {c.lower().strip(): c for c in raw.columns}
+    by_lower = {CSV_HEADERS.get(c.lower().strip(), c.lower().strip()): c for c in reversed(raw.columns)}
     columns = []
     for field in schema.fields:
         source = by_lower.get(field.name.lower())
@@ -141,22 +144,33 @@ def csv_scan(
         text = F.when((text != "") & ~text.isin(*null_values), text)
         if isinstance(field.dataType, T.StringType):
             columns.append(text.alias(field.name))
+        elif isinstance(field.dataType, T.NumericType):
+            columns.append(F.when(text.rlike(NUMBER), text.try_cast(field.dataType)).alias(field.name))
         else:
             columns.append(text.try_cast(field.dataType).alias(field.name))
     return raw.select(*columns)
 
 
 def snapshot_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Save a typed table as Parquet, replacing the previous copy at ``path``.
+    """Save a typed table as Parquet at ``path``, in place of any previous copy.
 
-    The write is a single Spark job with the usual output-commit protocol: a failed task is
-    retried and a failed job leaves the previous committed files' replacement incomplete but
-    never mixes in partial task output.
+    The new copy is written beside the old one and takes its name only when it is complete, so a
+    failed job leaves the old one as it was.  The old copy stays under ``<path>-replaced-<id>``, for the
+    caller to remove.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    new = f"{path}-new-{mark}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(new)
+    context = df.sparkSession.sparkContext
+    at, beside, old = (
+        context._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new, f"{path}-replaced-{mark}")
+    )
+    system = at.getFileSystem(context._jsc.hadoopConfiguration())
+    if system.exists(at) and not system.rename(at, old):
+        raise OSError(f"cannot set the previous copy aside: {path}")
+    if not system.rename(beside, at):
+        raise OSError(f"cannot put the new copy in place: {path}")
     return path
 
 

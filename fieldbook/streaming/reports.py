@@ -1,21 +1,19 @@
 """Streaming jobs over arriving report lines.
 
-The source is a landing folder of Parquet files of report lines, read with a declared schema and
-picked up file by file in name order.  Each landed file holds whole file arrivals (every line of
-an arrival lands together), which is how the submission system writes them; a header that landed
-in an earlier micro-batch is still found, because every batch records the headers it saw.
-
-All sinks are idempotent per micro-batch: a batch writes only into folders named by its batch id
-(or rewrites table buckets to a state that does not depend on how often it was applied), so when
-a stopped query restarts from its checkpoint and replays the last uncommitted batch, nothing is
-counted twice and nothing is lost.
+The source is a folder of Parquet files of report lines, or a single such file.  Files may hold
+whole arrivals or any parts of them, in any order: a header can land after its lines.  The jobs
+therefore append lines to a log as they come and bind them to their headers only when the result is read,
+where each file name's latest arrival is chosen as well.
+
+Every sink writes a micro-batch to a folder named by its id.  When a stopped query restarts from
+its checkpoint and replays the last batch, it writes that folder again, so nothing is counted
+twice and nothing is lost.  No held data is ever replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.session import scratch_path
@@ -23,24 +21,31 @@ from fieldbook.sources.reports import (
     RECORD_COLUMNS,
     accepted_records,
     classify_lines,
-    file_headers,
+    latest_arrivals,
     rejected_lines,
 )
-from fieldbook.sources.tables import REPORT_LINES_SCHEMA, spread
+from fieldbook.sources.tables import REPORT_LINES_SCHEMA, spread, table_path
 
-# Buckets of the merged record table; a micro-batch rewrites only the buckets of its file names.
-MERGE_BUCKETS = 64
 MERGE_COLUMNS = ["file_name", "line_no", "file_id", "received_at", *RECORD_COLUMNS]
 
 
-def read_report_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream of report lines landing in ``folder`` (files matching ``pattern``)."""
-    reader = spark.readStream.schema(REPORT_LINES_SCHEMA).option("pathGlobFilter", pattern)
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path``, or None if nothing is there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(hadoop_path) if system.exists(hadoop_path) else None
+
+
+def read_report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the report lines in ``source``, a folder of Parquet files or one file."""
+    reader = spark.readStream.schema(REPORT_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    status = _file_status(spark, source)
+    if status is not None and status.isFile():
+        folder, _, name = source.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
 
 
 def _run(query_writer, available_now: bool) -> StreamingQuery:
@@ -51,83 +56,47 @@ def _run(query_writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+# ---------------------------------------------------------------- log of lines
 
 
-def _known_headers(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    path = f"{root}/headers"
-    if not _path_exists(spark, path):
-        return None
-    seen = spark.read.parquet(path).filter(F.col("batch_id") <= batch_id)
-    best = seen.groupBy("file_id").agg(F.min(F.struct("batch_id", "header_ok", "field_pos")).alias("__h"))
-    return best.select("file_id", F.col("__h.header_ok").alias("header_ok"),
-                       F.col("__h.field_pos").alias("field_pos"))
+def append_lines(batch: DataFrame, log: str, name: str) -> None:
+    """Add lines to a log under a name; adding them again under the same name changes nothing."""
+    batch.write.mode("overwrite").parquet(f"{log}/batch={name}")
 
 
-def _batch_headers(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Record the headers of this batch, and return all headers known up to it."""
-    own = file_headers(batch).filter(F.col("header").isNotNull()).select("file_id", "header_ok", "field_pos")
-    own.write.mode("overwrite").parquet(f"{root}/headers/batch_id={batch_id}")
-    return _known_headers(spark, root, batch_id)
+def logged_lines(spark: SparkSession, log: str) -> DataFrame:
+    """All lines of a log, spread over all cores for parsing; none if there is no log yet."""
+    if _file_status(spark, log) is None:
+        return spark.createDataFrame([], REPORT_LINES_SCHEMA)
+    return spread(spark.read.schema(REPORT_LINES_SCHEMA).parquet(log).select(REPORT_LINES_SCHEMA.names))
+
+
+def run_line_log(
+    spark: SparkSession, source: str, log: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Append arriving lines to ``log``; progress is kept in ``checkpoint``."""
+    stream = read_report_stream(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: append_lines(batch, log, f"{number:09d}"))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 # ---------------------------------------------------------------- per-state tally
 
 
 def run_state_counts(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Tally accepted report lines per state as they arrive.
-
-    Each micro-batch parses its lines and writes per ``(state, file_id)`` partial counts to
-    ``root/partials/batch_id=N``; :func:`state_counts_from` folds the partials.  Progress is
-    checkpointed in ``root/checkpoint``.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        headers = _batch_headers(spark, batch, root, batch_id)
-        accepted = accepted_records(classify_lines(batch, headers))
-        partial = accepted.groupBy("state", "file_id").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        partial.write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-
-    stream = read_report_stream(spark, source, pattern, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
-    return _run(writer, available_now)
-
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("n_lines", T.LongType()),
-        T.StructField("last_received_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+    """Take in arriving lines for the per-state tally, under ``root``."""
+    return run_line_log(spark, source, f"{root}/lines", f"{root}/checkpoint", max_files_per_trigger, available_now)
 
 
 def state_counts_from(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-state tally from the committed partials under ``root``."""
-    path = f"{root}/partials"
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], "state string, n_files bigint, n_lines bigint, last_received_at timestamp")
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(path)
-    return partials.groupBy("state").agg(
+    """Files, accepted lines and latest arrival per state, over all lines taken in so far."""
+    return accepted_records(classify_lines(logged_lines(spark, f"{root}/lines"))).groupBy("state").agg(
         F.countDistinct("file_id").alias("n_files"),
-        F.sum("n_lines").cast("long").alias("n_lines"),
-        F.max("last_received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("received_at").alias("last_received_at"),
     )
 
 
@@ -138,7 +107,6 @@ def run_latest_files(
     spark: SparkSession,
     source: str,
     root: str,
-    pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -148,7 +116,7 @@ def run_latest_files(
     in the checkpointed state store; each micro-batch emits the arrivals it changed (update mode)
     into ``root/arrivals/batch_id=N``.  :func:`latest_files_from` rolls them up per file name.
     """
-    stream = read_report_stream(spark, source, pattern, max_files_per_trigger)
+    stream = read_report_stream(spark, source, max_files_per_trigger)
     arrivals = stream.groupBy("file_name", "file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("received_at").alias("received_at"),
@@ -167,7 +135,11 @@ def run_latest_files(
 
 def latest_files_from(spark: SparkSession, root: str) -> DataFrame:
     """One row per file name: arrivals, current (latest) arrival and its line count."""
-    emitted = spark.read.parquet(f"{root}/arrivals")
+    schema = "file_name string, file_id long, n_lines long, received_at timestamp, batch_id long"
+    if _file_status(spark, f"{root}/arrivals") is None:
+        emitted = spark.createDataFrame([], schema)
+    else:
+        emitted = spark.read.schema(schema).parquet(f"{root}/arrivals")
     # The newest emission of an arrival carries its final aggregate.
     current = emitted.groupBy("file_name", "file_id").agg(
         F.max(F.struct("batch_id", "n_lines", "received_at")).alias("__s")
@@ -191,164 +163,71 @@ def latest_files_from(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- upsert merge
 
 
-def _bucket(file_name: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
-
-
-def merge_arrivals(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: str,
-    staging: str,
-    headers: DataFrame | None = None,
-    buckets: int = MERGE_BUCKETS,
-) -> DataFrame:
-    """Apply a set of arrivals to the merged table; returns the batch's rejected lines.
-
-    For every file name, the arrival with the greatest ``(received_at, file_id)`` among the one
-    held and those in ``batch`` wins; the table then holds exactly the winner's accepted lines,
-    one per line number, plus one registry row (``line_no`` null) naming the winner.  Only the
-    buckets of the batch's file names are rewritten, through a staging copy, with dynamic
-    partition overwrite; applying the same arrivals again gives the same table.
-    """
-    classified = classify_lines(batch, headers)
-    arrivals = batch.groupBy("file_name").agg(
-        F.max(F.struct("received_at", "file_id")).alias("__w")
-    ).select("file_name", F.col("__w.received_at").alias("received_at"), F.col("__w.file_id").alias("file_id"))
-    arrivals = arrivals.withColumn("bucket", _bucket(F.col("file_name"), buckets))
-    touched = sorted(r.bucket for r in arrivals.select("bucket").distinct().collect())
-    if not touched:
-        return rejected_lines(classified)
-
-    empty = spark.createDataFrame([], arrivals.schema)
-    if _path_exists(spark, table):
-        held_all = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
-    else:
-        held_all = None
-    held_files = (
-        held_all.filter(F.col("line_no").isNull()).select("file_name", "received_at", "file_id", "bucket")
-        if held_all is not None else empty
-    )
-    winners = held_files.unionByName(arrivals).groupBy("file_name", "bucket").agg(
-        F.max(F.struct("received_at", "file_id")).alias("__w")
-    ).select("file_name", "bucket", F.col("__w.received_at").alias("received_at"),
-             F.col("__w.file_id").alias("file_id"))
-
-    new_records = (
-        accepted_records(classified)
-        .join(winners.select("file_name", "file_id"), ["file_name", "file_id"], "left_semi")
-        .groupBy("file_name", "line_no")
-        .agg(F.min(F.struct("line_id", "file_id", "received_at", *RECORD_COLUMNS)).alias("__r"))
-        .select("file_name", "line_no", *[F.col(f"__r.{c}").alias(c) for c in ["file_id", "received_at", *RECORD_COLUMNS]])
-    )
-    kept = (
-        held_all.filter(F.col("line_no").isNotNull())
-        .join(winners.select("file_name", "file_id"), ["file_name", "file_id"], "left_semi")
-        .select(*MERGE_COLUMNS)
-        if held_all is not None else None
-    )
-    # Records of a winner that was already held stay; a winner from this batch brings its own.
-    fresh = new_records.join(
-        kept.select("file_name", "file_id").distinct(), ["file_name", "file_id"], "left_anti"
-    ) if kept is not None else new_records
-    records = fresh.select(*MERGE_COLUMNS) if kept is None else kept.unionByName(fresh.select(*MERGE_COLUMNS))
-    registry = winners.select(
-        "file_name", F.lit(None).cast("int").alias("line_no"), "file_id", "received_at",
-        *[F.lit(None).cast(classified.schema[c].dataType).alias(c) for c in RECORD_COLUMNS],
-    )
-    contents = records.withColumn("bucket", _bucket(F.col("file_name"), buckets)).unionByName(
-        registry.withColumn("bucket", _bucket(F.col("file_name"), buckets))
-    )
-    # Cluster rows by bucket so a bucket is written as a few files rather than one per task;
-    # REBALANCE (unlike repartition) lets adaptive execution split a bucket holding a very large
-    # file name over several tasks.
-    contents.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-    return rejected_lines(classified)
-
-
 def run_upsert_merge(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    root: str,
-    pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = 100,
-    available_now: bool = True,
-    buckets: int = MERGE_BUCKETS,
+    spark: SparkSession, source: str, table: str, root: str,
+    max_files_per_trigger: int | None = 100, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge arriving report files into the persistent table at ``table``, batch by batch.
 
-    A micro-batch takes up to ``max_files_per_trigger`` landed files, so each rewrite of a
-    bucket serves many arrivals; the table does not depend on where the batches are cut.
-
-    Rejected lines are quarantined under ``root/rejects/batch_id=N``; progress is checkpointed in
-    ``root/checkpoint``.  Within a batch arrivals are ordered by ``received_at``, then
-    ``file_id``, and across batches the held arrival is compared with the new ones, so the table
-    ends the same whatever the batch boundaries, and replaying a batch changes nothing.
+    The table is a log: an arrival is appended, and stands in place of all earlier ones of its
+    file name from then on.  A batch costs only its own lines, whatever the table holds.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it once instead of re-reading and re-spreading it.
-        batch = spread(batch).persist()
-        try:
-            headers = _batch_headers(spark, batch, root, batch_id)
-            staging = f"{root}/staging/batch_id={batch_id}"
-            rejects = merge_arrivals(spark, batch, table, staging, headers, buckets)
-            rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    stream = read_report_stream(spark, source, pattern, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
-    return _run(writer, available_now)
+    return run_line_log(spark, source, table, f"{root}/checkpoint", max_files_per_trigger, available_now)
+
+
+def current_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The lines of each file name's latest arrival, by arrival time and then file id."""
+    lines = logged_lines(spark, table)
+    return lines.join(latest_arrivals(lines).select("file_name", "file_id"), ["file_name", "file_id"], "left_semi")
 
 
 def merged_records(spark: SparkSession, table: str) -> DataFrame:
-    """School records held by the merged table (registry rows left out)."""
-    return spark.read.parquet(table).filter(F.col("line_no").isNotNull()).select(*MERGE_COLUMNS)
+    """The table's school records: one per file name and line number."""
+    first = F.min(F.struct("line_id", "file_id", "received_at", *RECORD_COLUMNS)).alias("first")
+    records = accepted_records(classify_lines(current_lines(spark, table)))
+    return records.groupBy("file_name", "line_no").agg(first).select(
+        "file_name", "line_no", *[f"first.{c}" for c in MERGE_COLUMNS[2:]]
+    )
+
+
+def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Lines of any arrival that could not become a record, with the reason."""
+    return rejected_lines(classify_lines(logged_lines(spark, table)))
+
+
+def compact(spark: SparkSession, table: str, path: str) -> None:
+    """Write the table without superseded arrivals to a new ``path``, to go on from there."""
+    append_lines(current_lines(spark, table), path, "compacted")
 
 
 # ---------------------------------------------------------------- jobs over a dataset folder
 
 
-def report_stream_state_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dataset's report lines through the per-state tally and return the result."""
-    root = scratch_path(spark, "stream_state_counts")
-    run_state_counts(spark, folder, root, pattern="report_lines.parquet")
+def report_stream_state_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the dataset's report lines through the per-state tally and return the result.
+
+    With the same ``root`` a later call takes in only what has arrived since.
+    """
+    root = root or scratch_path(spark, "stream_state_counts")
+    run_state_counts(spark, table_path(folder, "report_lines"), root)
     return state_counts_from(spark, root)
 
 
-def report_stream_latest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dataset's report lines through the file registry and return the result."""
-    root = scratch_path(spark, "stream_latest_files")
-    run_latest_files(spark, folder, root, pattern="report_lines.parquet")
+def report_stream_latest_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the dataset's report lines through the file registry and return the result.
+
+    With the same ``root`` a later call takes in only what has arrived since.
+    """
+    root = root or scratch_path(spark, "stream_latest_files")
+    run_latest_files(spark, table_path(folder, "report_lines"), root)
     return latest_files_from(spark, root)
 
 
-def report_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the dataset's report arrivals into a fresh persistent table and return its records."""
-    root = scratch_path(spark, "upsert_merge")
-    table = f"{root}/table"
-    run_upsert_merge(spark, folder, table, root, pattern="report_lines.parquet")
-    return merged_records(spark, table)
-
-
-__all__ = [
-    "latest_files_from",
-    "merge_arrivals",
-    "merged_records",
-    "read_report_stream",
-    "report_stream_latest_files",
-    "report_stream_state_counts",
-    "report_upsert_merge",
-    "run_latest_files",
-    "run_state_counts",
-    "run_upsert_merge",
-    "state_counts_from",
-]
+def report_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the dataset's report arrivals into a persistent table and return its records.
+
+    With the same ``root`` a later call takes in only what has arrived since.
+    """
+    root = root or scratch_path(spark, "upsert_merge")
+    run_upsert_merge(spark, table_path(folder, "report_lines"), f"{root}/table", root)
+    return merged_records(spark, f"{root}/table")

@@ -85,6 +85,8 @@ def test_regex_rewrite_keeps_unmatched(spark):
 
 
 NAME_CASES = {
+    "e\u0301cole": "ecole",
+    "Vi\u1ec7t": "viet",
     "Index": "index", " MMR ": "mmr", "xPer": "x_per", "%Rate": "percent_rate", "#id": "numberid", "a%b": "apercentb",
     "Año Escolar": "ano_escolar", "1st": "x1st", "__": "x", "camelCaseName": "camel_case_name",
     "ABC": "abc", "a1B": "a1_b", "Élan vital!": "elan_vital",

@@ -340,3 +340,38 @@ def test_connected_cells_refuses_unconverged_labels(spark):
         connected_cells(chain, max_rounds=1)
     labelled = connected_cells(chain).collect()
     assert {(r.cluster_x, r.cluster_y, r.cluster_cells) for r in labelled} == {(0, 0, 64)}
+
+
+def test_points_off_the_map_are_outside(spark):
+    """A unit square, one point in it and several that no map has."""
+    corners = [(1, 0, 0, 0.0, 0.0), (1, 0, 1, 1.0, 0.0), (1, 0, 2, 1.0, 1.0), (1, 0, 3, 0.0, 1.0), (1, 0, 4, 0.0, 0.0)]
+    edges = ring_edges(spark.createDataFrame(corners, "region_id int, ring_id int, seq int, x double, y double"))
+    far = [(float("nan"), 0.5), (float("inf"), 0.5), (0.5, -float("inf")), (1e13, 0.5), (0.5, 1e300), (5.0, 5.0)]
+    points = spark.createDataFrame([(0.5, 0.5), *far, far[0]], "x double, y double")
+    rows = locate_points(points, edges, ["region_id"]).collect()
+    assert sum(r.weight for r in rows if r.region_id is None) == len(far) + 1
+    assert [(r.x, r.weight) for r in rows if r.region_id == 1] == [(0.5, 1)]
+
+
+@pytest.mark.parametrize("values", [[80, 85, 90, 95], [76.0, 99.5], [-3, -2.5, 0, 0, 0.001, 12, 1200], [80.0] * 7 + [81, 99, 100]])
+def test_both_densities_agree_on_few_values(spark, values):
+    df = spark.createDataFrame([("a", float(v)) for v in values] + [("b", 1.0), ("b", 2.0)], "g string, v double")
+    _, want = brute_density([float(v) for v in values])
+    for density, error in ((kernel_density, 1e-9), (approx_kernel_density, 0.01)):
+        got = density(df, "v", by=["g"]).filter("g = 'a'").orderBy("grid_index").collect()
+        assert max(abs(r.density - w) for r, w in zip(got, want, strict=True)) <= error * max(want)
+
+
+def test_grouped_summaries_do_not_gather_a_group_in_one_task(spark):
+    df = spark.range(1000).selectExpr("'one' as g", "cast(id % 90 as double) as v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (histogram(df, "v", 10, by=["g"]), approx_kernel_density(df, "v", by=["g"])):
+            plan = job._jdf.queryExecution().executedPlan().toString()
+            for branch in plan.split("Exchange hashpartitioning(g#")[1:]:
+                keys, _, below = branch.partition("\n")
+                # Only partial sums may be dealt by group alone, never the values.
+                assert ", __" in keys or ", bin" in keys or "HashAggregate" in below.split("\n")[0] or "__in" in below or "__r" in keys, branch[:300]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

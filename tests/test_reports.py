@@ -79,6 +79,7 @@ def test_csv_scan_round_trip(spark, scratch):
         fh.write('1,Utah,2018-19,"Oak, Inc.",Public,Provo,Utah,NA,120,97.5,-1,TRUE,,1.5,40.2,-111.6\n')
         fh.write("2, Idaho ,NA,Elm,NA,Boise,Ada,,n/a,95,90,NA,NA,NA,NA,NA\n")
     got = csv_scan(spark, path, SCHOOL_REPORTS_SCHEMA).orderBy("school_index").collect()
+    assert [(r.school_index, r.school_year) for r in got] == [(1, "2018-19"), (2, None)]
     assert [(r.state, r.name, r.enroll, r.mmr, r.overall, r.type) for r in got] == [
         ("Utah", "Oak, Inc.", 120, 97.5, -1.0, "Public"), ("Idaho", "Elm", None, 95.0, 90.0, None)
     ]
@@ -163,16 +164,16 @@ def test_upsert_merge_incremental_and_replayed(spark, scratch):
     os.makedirs(landing)
     files = land_in_batches(pool, source, 5)
     staged(landing, files, 3)
-    streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1, buckets=8)
+    streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1)
     staged(landing, files, 5)
-    streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1, buckets=8)
+    streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1)
     con = duck_connection(source)
     expected = sql_text("fieldbook.streaming", "report_upsert_merge")
     problem = diff(streaming.merged_records(spark, table), con, expected)
     assert problem is None, problem
     # Applying an older landing file again, as a late replay, changes nothing.
     old = spark.read.schema(REPORT_LINES_SCHEMA).parquet(files[0])
-    streaming.merge_arrivals(spark, old, table, os.path.join(scratch, "replay"), buckets=8)
+    streaming.append_lines(old, table, "replay")
     problem = diff(streaming.merged_records(spark, table), con, expected)
     assert problem is None, problem
 
@@ -187,3 +188,82 @@ def test_refresh_is_repeatable(spark, scratch):
     ex = spark.read.parquet(os.path.join(scratch, "one", "exemptions"))
     assert set(ex.columns) >= {"exemption_type", "percent", "number_of_exempt_students"}
     assert ex.filter(F.col("percent").isNull()).count() == 0
+
+
+def test_csv_numbers_are_checked(spark, scratch):
+    path = os.path.join(scratch, "junk.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Index,MMR,Overall,Enroll\n1,5d,Infinity,12\n2,1e1,NaN,1.5f\n")  # made-up junk
+    got = csv_scan(spark, path, SCHOOL_REPORTS_SCHEMA).orderBy("school_index").collect()
+    assert [(r.mmr, r.overall, r.enroll) for r in got] == [(None, None, 12), (10.0, None, None)]
+
+
+def test_streams_do_not_depend_on_how_lines_land(spark, scratch):
+    """Part files that split arrivals, headers last, one file per batch, a stop midway."""
+    source = data_folder("sf0.001")
+    con = duck_connection(source)
+    lines = pq.read_table(os.path.join(source, "report_lines.parquet")).to_pandas().sample(frac=1, random_state=3)
+    lines = lines.sort_values("line_no", ascending=False, kind="stable")
+    pool, folder = os.path.join(scratch, "pool"), os.path.join(scratch, "data")
+    landing = os.path.join(folder, "report_lines.parquet")
+    os.makedirs(pool)
+    os.makedirs(landing)
+    files = []
+    for k in range(3):
+        files.append(os.path.join(pool, f"part-{k}.parquet"))
+        part = lines.iloc[k * len(lines) // 3:(k + 1) * len(lines) // 3]
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), files[-1])
+    for name in ("report_stream_state_counts", "report_stream_latest_files", "report_upsert_merge"):
+        staged(landing, files, 1 if name == "report_stream_state_counts" else 3)
+        job, root = getattr(streaming, name), os.path.join(scratch, name)
+        job(spark, folder, root).count()
+        staged(landing, files, 3)
+        problem = diff(job(spark, folder, root), con, sql_text("fieldbook.streaming", name))
+        assert problem is None, (name, problem)
+
+
+def test_merge_stopped_midway_is_resumed(spark, scratch, monkeypatch):
+    source = data_folder("sf0.001")
+    pool, landing, root, table = (os.path.join(scratch, d) for d in ("pool", "landing", "out", "table"))
+    os.makedirs(pool)
+    os.makedirs(landing)
+    staged(landing, land_in_batches(pool, source, 3), 3)
+    append, seen = streaming.append_lines, []
+
+    def stops(batch, log, name):
+        append(batch, log, name)
+        seen.append(name)
+        if len(seen) == 2:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    monkeypatch.setattr(streaming, "append_lines", stops)
+    try:
+        streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1)
+    except Exception as error:
+        assert "stopped after writing" in str(error)
+    streaming.run_upsert_merge(spark, landing, table, root, max_files_per_trigger=1)
+    assert seen[1] == seen[2] and len(set(seen)) == 3
+    con, expected = duck_connection(source), sql_text("fieldbook.streaming", "report_upsert_merge")
+    assert (problem := diff(streaming.merged_records(spark, table), con, expected)) is None, problem
+    monkeypatch.undo()
+    streaming.compact(spark, table, os.path.join(scratch, "compacted"))
+    assert diff(streaming.merged_records(spark, os.path.join(scratch, "compacted")), con, expected) is None
+
+
+def test_ingest_without_accepted_lines_and_without_stale_rejects(spark, scratch):
+    from fieldbook.plans import reports
+
+    lines, path = made_up_lines(spark), os.path.join(scratch, "records")
+    assert reports.ingest(lines.filter("file_id = 3"), path).count() == 0
+    assert reports.ingest(lines.filter("line_id in (1, 2)"), path).count() == 1
+    assert spark.read.parquet(path).filter("status = 'rejected'").count() == 0
+
+
+def test_failed_snapshot_keeps_the_old_one(spark, scratch):
+    path = os.path.join(scratch, "table")
+    snapshot_write(spark.range(3), path)
+    try:
+        snapshot_write(spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id")), path)
+    except Exception as error:
+        assert "made to fail" in str(error)
+    assert snapshot_read(spark, path).count() == 3
