@@ -7,14 +7,15 @@ pairs that nobody shares are skipped without being read.  Within a posting list,
 coordinates are compared, and those pairs that agree often enough are confirmed on their texts.
 
 Documents with equal shingle sets stand as one class throughout.  A large group of near copies
-would still give a pair for every two members, so pairs are tried in rounds, each document's most alike ones first,
-and members that earlier links already connect are not compared again.  The last round tries
-whatever pairs are left between components, so no link that would join two of them is lost.
+would still give a pair for every two members.  So each document is first confirmed with its most alike partner only,
+which connects most of a group.  What may still be linked across components is then compared in
+place, list by list: all shared shingles are counted at once, and only as many links leave a list as join
+its components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ POSTED = 32
 #: A similarity of 0.8 gives fewer agreements than these once in some 50,000 pairs.
 MATCHES = 15
 SKETCH_MATCHES = 38
-#: How many partners of each document a round tries; the last round tries all that are left.
-ROUNDS = (1, 8, 64, None)
-#: Longer posting lists are compared in parts, dealt anew in each round.
+#: Longer posting lists are compared in parts, which each list deals in its own way.
 LIST_PART = 4096
+#: Shared shingles counted at a time.
+COUNTED = 2048
 _FACTORS = text.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 _SIGNATURE = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,posts:array<bigint>,sketch:binary>"
@@ -104,76 +105,105 @@ def posting_lists(classes: DataFrame) -> DataFrame:
     )
 
 
-def _best(a: np.ndarray, b: np.ndarray, score: np.ndarray, most: int | None) -> np.ndarray:
-    """Which pairs are among the ``most`` best of either partner."""
+def _best(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Which pairs are the best of either partner."""
     keep = np.zeros(len(a), bool)
-    if most is None:
-        return ~keep
     for own, other in ((a, b), (b, a)):
         order = np.lexsort((other, -score, own))
-        first = np.flatnonzero(np.append(True, np.diff(own[order]) != 0)) if len(own) else np.zeros(0, int)
-        rank = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
-        keep[order[rank < most]] = True
+        keep[order[np.append(True, np.diff(own[order]) != 0)[: len(own)]]] = True
     return keep
 
 
-def _pairs(lists: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most: int | None):
-    """Pairs of different groups in the same list whose sketches agree, as two arrays of ids."""
-    found = [(np.zeros(0, np.int64),) * 3]
-    at, apart, held = np.arange(len(ids)), 0, 0
-    while True:
+def _agreeing(rows: pa.Table, best_only: bool) -> pa.RecordBatch:
+    """Members of different components in the same list whose sketches agree.
+
+    Either as pairs, each member's best only, or as the members (list, id) that have any such partner.
+    """
+    lists, ids, groups = (rows[c].to_numpy() for c in ("list", "id", "component"))
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    found, held, has = [(np.zeros(0, np.int64),) * 3], 0, np.zeros(len(ids), bool)
+    at, apart = np.arange(len(ids)), 0
+    while len(at):
         apart += 1
         at = at[at + apart < len(ids)]
         at = at[lists[at] == lists[at + apart]]
-        if not len(at):
-            break
         near = at[groups[at] != groups[at + apart]]
         for part in np.array_split(near, 1 + len(near) // 100_000):
             score = (sketches[part] == sketches[part + apart]).sum(axis=1)
-            alike = score >= SKETCH_MATCHES
-            x, y = ids[part[alike]], ids[part[alike] + apart]
-            found.append((np.minimum(x, y), np.maximum(x, y), score[alike]))
-            held += len(x)
-        if most is not None and held > 1 << 20:
+            alike = part[score >= SKETCH_MATCHES]
+            has[alike] = has[alike + apart] = True
+            if best_only:
+                x, y = ids[alike], ids[alike + apart]
+                found.append((np.minimum(x, y), np.maximum(x, y), score[score >= SKETCH_MATCHES]))
+                held += len(x)
+        if held > 1 << 20:
             pairs = [np.concatenate(x) for x in zip(*found, strict=True)]
-            keep = _best(*pairs, most)
+            keep = _best(*pairs)
             found, held = [tuple(x[keep] for x in pairs)], 0
+    if not best_only:
+        return pa.RecordBatch.from_arrays([pa.array(lists[has]), pa.array(ids[has])], ["list", "id"])
     a, b, score = (np.concatenate(x) for x in zip(*found, strict=True))
-    keep = _best(a, b, score, most)
-    return a[keep], b[keep]
-
-
-def candidate_pairs(lists: DataFrame, most: int | None, turn: int) -> DataFrame:
-    """Pairs (a, b) worth confirming among posting lists with each class's component so far."""
-    parts = F.ceil(F.col("size") / LIST_PART)
-    part = F.pmod(F.xxhash64("id", F.lit(turn)), parts)
-    dealt = lists.select(F.xxhash64("post", part).alias("list"), "id", "component", "sketch")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keep = _best(a, b, score)
+    return pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
+
+
+def _joining_links(rows: pa.Table, width: int, percent: int) -> pa.RecordBatch:
+    """Links of texts in the same list, confirmed on whole shingle sets, that join their components."""
+    lists, ids, groups = (rows[c].to_numpy() for c in ("list", "id", "component"))
+    owner, values = shingles(next(text.blocks(rows["text"].combine_chunks(), 1 << 62)), width)
+    begins = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+    links: list[tuple[int, int]] = []
+    for first, end in zip(begins.tolist(), [*begins[1:].tolist(), len(ids)], strict=True):
+        low, high = np.searchsorted(owner, [first, end])
+        doc, n = owner[low:high] - first, end - first
+        sizes = np.bincount(doc, minlength=n)
+        _, column, times = np.unique(values[low:high], return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        doc, column = doc[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        both = np.zeros((n, n), np.float32)
+        order = np.argsort(column)
+        doc, column = doc[order], column[order]
+        for k in range(0, int(column.max(initial=-1)) + 1, COUNTED):
+            a, b = np.searchsorted(column, [k, k + COUNTED])
+            has = np.zeros((n, COUNTED), np.float32)
+            has[doc[a:b], column[a:b] - k] = 1
+            both += has @ has.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        own = np.unique(groups[first:end], return_inverse=True)[1]
+        while True:  # join components along one link of each, until none is left between two
+            across = linked & (own[:, None] != own[None, :])
+            open_ = np.flatnonzero(across.any(axis=1))
+            if not len(open_):
+                break
+            i = open_[np.unique(own[open_], return_index=True)[1]]
+            for x, y in zip(i.tolist(), across[i].argmax(axis=1).tolist(), strict=True):
+                if own[x] != own[y]:
+                    links.append((int(ids[first + x]), int(ids[first + y])))
+                    own[own == own[y]] = own[x]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["u", "v"])
+
+
+def _by_list(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, at_a_time: int) -> DataFrame:
+    """Bring each list's rows together and hand them over, whole lists at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def found(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
-            sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            a, b = _pairs(*(rows[c].to_numpy() for c in ("list", "id", "component")), sketch, most)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
         for batch in batches:
-            held.append(batch)
-            if sum(x.num_rows for x in held) < 50_000:
-                continue
-            rows = pa.Table.from_batches(held)
-            keys = rows["list"].to_numpy()
-            whole = int(np.searchsorted(keys, keys[-1]))  # the last list may go on
-            if whole:
-                yield found(rows.slice(0, whole))
-                held = rows.slice(whole).to_batches()
+            for start in range(0, batch.num_rows, at_a_time):
+                held.append(batch.slice(start, at_a_time))
+                if sum(x.num_rows for x in held) < at_a_time:
+                    continue
+                table = pa.Table.from_batches(held)
+                keys = table["list"].to_numpy()
+                whole = int(np.searchsorted(keys, keys[-1]))  # the last list may go on
+                if whole:
+                    yield compare(table.slice(0, whole).combine_chunks())
+                    held = table.slice(whole).to_batches()
         if held:
-            yield found(pa.Table.from_batches(held))
+            yield compare(pa.Table.from_batches(held).combine_chunks())
 
-    return (
-        dealt.repartition("list").sortWithinPartitions("list", "id").mapInArrow(compare, "a long, b long").distinct()
-    )
+    return rows.repartition("list").sortWithinPartitions("list", "id").mapInArrow(run, schema)
 
 
 def _alike(width: int, percent: int):
@@ -213,27 +243,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = written(
         docs.select(F.col("doc_id").alias("id"), "text").join(lists.select("id").distinct(), "id"), "candidate-texts"
     )
-    groups = spark.createDataFrame([], "node long, component long")
-    tried, links = None, None
-    for turn, most in enumerate(ROUNDS):
-        known = lists.join(groups, lists["id"] == groups["node"], "left").withColumn(
+    part = F.pmod(F.xxhash64("id", "post"), F.ceil(F.col("size") / LIST_PART))
+    lists = lists.select(F.xxhash64("post", part).alias("list"), "id", "sketch")
+
+    def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return rows.join(groups, rows["id"] == groups["node"], "left").withColumn(
             "component", F.coalesce("component", "id")
-        )
-        pairs = candidate_pairs(known, most, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", _alike(width, percent)("text_a", "text_b").alias("alike"))
-        )
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        new = pairs.filter("alike").select(F.col("a").alias("u"), F.col("b").alias("v"))
-        links = new if links is None else links.union(new)
-        groups = components(links)
+        ).drop("node")
+
+    # Each document with its most alike partner.
+    pairs = _by_list(
+        lists.withColumn("component", F.col("id")), lambda rows: _agreeing(rows, True), "a long, b long", 50_000
+    ).distinct()
+    first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    links = written(
+        pairs.join(first, "a").join(second, "b").filter(_alike(width, percent)("text_a", "text_b"))
+        .select(F.col("a").alias("u"), F.col("b").alias("v")), "links"
+    )
+    groups = components(links)
+    # Whoever may still have a link to another component, with all such members of the list.
+    known = with_groups(lists, groups)
+    left = _by_list(known, lambda rows: _agreeing(rows, False), "list long, id long", 50_000)
+    more = _by_list(
+        with_groups(left, groups).join(texts, "id").select("list", "id", "component", "text"),
+        lambda rows: _joining_links(rows, width, percent), "u long, v long", 500,
+    )
+    groups = components(links.union(written(more.distinct(), "joining-links")))
     return (
         signed.join(sets, ["set_a", "set_b"], "left").join(groups, F.col("id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
