@@ -225,33 +225,36 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     table = _training_features(sample).toArrow().sort_by("doc_id")
     size, n = 1 << BUCKET_BITS, table.num_rows
 
-    def joined(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.frombuffer(x.as_py(), kind) for x in table[name]]
-        lengths = np.array([len(x) for x in parts], np.int64)
-        return np.concatenate([*parts, np.zeros(0, kind)]), np.repeat(np.arange(n), lengths)
-
-    words, word_rows = joined("words", np.int32)
-    characters, character_rows = joined("characters", np.int32)
-    counts, _ = joined("counts", np.float32)
-    columns = np.concatenate([words, characters + size])
-    rows = np.concatenate([word_rows, character_rows])
-    values = np.concatenate([np.ones(len(words), np.float32), counts * np.float32(CHARACTER_SCALE)])
+    targets = {name: table[name].to_numpy().astype(bool) for name in ("low_quality", "toxic")}
+
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in table[name])])
+
+    def owners(name: str) -> np.ndarray:
+        return np.repeat(np.arange(n, dtype=np.int32), [len(x.as_buffer()) // 4 for x in table[name]])
+
+    columns = np.concatenate([joined("words", np.int32), joined("characters", np.int32) + np.int32(size)])
+    rows = np.concatenate([owners("words"), owners("characters")])
+    values = joined("counts", np.float32) * np.float32(CHARACTER_SCALE)
+    values = np.concatenate([np.ones(len(rows) - len(values), np.float32), values])
+    del table
     # What only one or two documents have says nothing about others.
     common = np.bincount(columns, minlength=2 * size) >= 3
-    rows, columns, values = (x[common[columns]] for x in (rows, columns, values))
-    used, columns = np.unique(columns, return_inverse=True)
+    used, number = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
+    keep = common[columns]
+    rows, columns, values = rows[keep], number[columns[keep]], values[keep]
     held = np.random.default_rng(7).random(n) < 0.2
     out = Classifier(np.zeros((2, size), np.float32), np.zeros((2, size), np.float32), np.ones(2), np.full(2, -50.0))
     for head, name in enumerate(("low_quality", "toxic")):
-        target = table[name].to_numpy().astype(bool)
+        target = targets[name]
         if len(set(target[~held])) < 2 or len(set(target[held])) < 2:
             continue
         train_rows = ~held[rows]
-        number = np.cumsum(~held) - 1
+        number = (np.cumsum(~held) - 1).astype(np.int32)
         ratios = _log_ratios(
             columns[train_rows], values[train_rows], number[rows[train_rows]], target[~held], len(used)
         )
-        ratios[np.abs(ratios) < TELLING] = 0
+        ratios = np.where(np.abs(ratios) < TELLING, 0, ratios).astype(np.float32)
         # The regression sees each feature scaled by its ratio, so that frequent telling ones lead.
         scaled = values * ratios[columns]
         use = train_rows & (scaled != 0)
