@@ -8,6 +8,7 @@ to the scores of labelled rows that training did not see turns them into probabi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -210,19 +211,9 @@ def _calibrated(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return line[0], line[1]
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Classifier:
-    """Fit the classifier on at most ``max_rows`` labelled documents.
-
-    ``labels`` has doc_id, quality (0 is low) and toxic (1 is toxic); rows with a null in any of
-    them are left out.  With no labelled row of one kind, that head never rejects.
-    """
-    chosen = (
-        labels.select("doc_id", "quality", "toxic").dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-        .select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
-    )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    table = _training_features(sample).toArrow().sort_by("doc_id")
+def _fitted(table: pa.Table) -> Classifier:
+    """Fit both heads to features of labelled documents; one without examples of both kinds never rejects."""
+    table = table.sort_by("doc_id")
     size, n = 1 << BUCKET_BITS, table.num_rows
 
     targets = {name: table[name].to_numpy().astype(bool) for name in ("low_quality", "toxic")}
@@ -268,6 +259,37 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     return out
 
 
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Classifier:
+    """Fit the classifier on at most ``max_rows`` labelled documents.
+
+    ``labels`` has doc_id, quality (0 is low) and toxic (1 is toxic); rows with a null in any of
+    them are left out.  With no labelled row of one kind, that head never rejects.  One task fits the
+    bounded sample, so only the weights come to the driver.
+    """
+    chosen = (
+        labels.select("doc_id", "quality", "toxic").dropna()
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        .select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    )
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    names = ["words", "characters", "slope", "shift"]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            model = _fitted(pa.Table.from_batches(held))
+            parts = [getattr(model, name).astype(np.float64 if name in ("slope", "shift") else np.float32) for name in names]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names)
+
+    features = _training_features(sample).repartition(1)
+    row = features.mapInArrow(fit, ", ".join(f"{name} binary" for name in names)).first()
+    if row is None:
+        nothing = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+        return Classifier(nothing, nothing, np.ones(2), np.full(2, -50.0))
+    words, characters = (np.frombuffer(row[name], np.float32).reshape(2, -1) for name in names[:2])
+    return Classifier(words, characters, *(np.frombuffer(row[name], np.float64) for name in names[2:]))
+
+
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts, probabilities and verdict per document (``doc_id``).
 
