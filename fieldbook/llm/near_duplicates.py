@@ -10,7 +10,8 @@ Documents with equal shingle sets stand as one class throughout.  A large group
 would still give a pair for every two members.  So each document is first confirmed with its most alike partner only,
 which connects most of a group.  What may still be linked across components is then compared in
 place, list by list: all shared shingles are counted at once, and only as many links leave a list as join
-its components.
+its components.  A long list is compared in parts.  First each part stays by itself; then all members outside the
+list's main component are brought to every part, so that no two components go without being compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.llm import text
@@ -31,7 +32,7 @@ POSTED = 32
 #: A similarity of 0.8 gives fewer agreements than these once in some 50,000 pairs.
 MATCHES = 15
 SKETCH_MATCHES = 38
-#: Longer posting lists are compared in parts, which each list deals in its own way.
+#: Members of a posting list that are compared at a time.
 LIST_PART = 4096
 #: Shared shingles counted at a time.
 COUNTED = 2048
@@ -105,6 +106,38 @@ def posting_lists(classes: DataFrame) -> DataFrame:
     )
 
 
+def _part(n: Column) -> Column:
+    """Which of as many parts as ``n`` members need a member of a list is in."""
+    return F.pmod(F.xxhash64("id", "post"), F.greatest(F.ceil(n / LIST_PART), F.lit(1)))
+
+
+def _across_components(members: DataFrame) -> DataFrame:
+    """Deal list members (post, size, id, component, ...) so that all of different components meet.
+
+    Members of a long list's most frequent component need not meet each other.  The rest are dealt into parts of their
+    own, and each such part is compared with each part of the whole list.
+    """
+    counts = members.filter(F.col("size") > LIST_PART).groupBy("post", "component").agg(F.count("*").alias("n"))
+    long = counts.groupBy("post").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"),
+        (F.sum("n") - F.max("n")).alias("others"),
+    )
+    own, other = _part(F.col("all")), _part(F.col("others"))
+
+    def every(n: str) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.ceil(F.col(n) / LIST_PART), F.lit(1)) - 1)
+
+    here = F.transform(every("others"), lambda x: F.xxhash64("post", own, x))
+    there = F.transform(every("all"), lambda x: F.xxhash64("post", x, other))
+    lists = (
+        F.when(F.col("main").isNull(), F.array(F.xxhash64("post")))
+        .when(F.col("component") == F.col("main"), here)
+        .otherwise(F.array_union(here, there))
+    )
+    dealt = members.join(long, "post", "left").filter("others is null or others > 0")
+    return dealt.select(F.explode(lists).alias("list"), "id", "sketch", "component")
+
+
 def _best(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Which pairs are the best of either partner."""
     keep = np.zeros(len(a), bool)
@@ -243,8 +276,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = written(
         docs.select(F.col("doc_id").alias("id"), "text").join(lists.select("id").distinct(), "id"), "candidate-texts"
     )
-    part = F.pmod(F.xxhash64("id", "post"), F.ceil(F.col("size") / LIST_PART))
-    lists = lists.select(F.xxhash64("post", part).alias("list"), "id", "sketch")
 
     def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         return rows.join(groups, rows["id"] == groups["node"], "left").withColumn(
@@ -253,7 +284,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Each document with its most alike partner.
     pairs = _by_list(
-        lists.withColumn("component", F.col("id")), lambda rows: _agreeing(rows, True), "a long, b long", 50_000
+        lists.select(F.xxhash64("post", _part(F.col("size"))).alias("list"), "id", "sketch", F.col("id").alias("component")),
+        lambda rows: _agreeing(rows, True), "a long, b long", 50_000
     ).distinct()
     first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     links = written(
@@ -262,7 +294,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     groups = components(links)
     # Whoever may still have a link to another component, with all such members of the list.
-    known = with_groups(lists, groups)
+    known = _across_components(with_groups(lists, groups))
     left = _by_list(known, lambda rows: _agreeing(rows, False), "list long, id long", 50_000)
     more = _by_list(
         with_groups(left, groups).join(texts, "id").select("list", "id", "component", "text"),

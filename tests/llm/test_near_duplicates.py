@@ -51,6 +51,19 @@ def test_groups_match_all_pairs(documents, width):
         assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_long_posting_lists_lose_no_link(documents, monkeypatch):
+    """Made-up texts that share most words, in groups whose only links may lie across parts of a list."""
+    monkeypatch.setattr(nd, "LIST_PART", 8)
+    random_ = random.Random(5)
+    base = invented_texts(1, seed=4, words=200)[0]
+    texts = [base]
+    for _ in range(150):
+        texts.append(edited(random_.choice(texts[-4:]), random_.randrange(1, 9), random_))
+    _, root = by_hand(texts, 2)
+    assert 1 < len(set(root)) < 60
+    assert {r.doc_id: r.component_id for r in nd.near_duplicates(documents(texts), 2).collect()} == dict(enumerate(root))
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["same words here " * 3, None, "same words here " * 3, "", "other"])
     kept = nd.without_near_duplicates(docs)
