@@ -3,7 +3,8 @@
 All pieces sit in one Aho-Corasick automaton.  A single pass over a text follows its output links,
 so that at each position every piece ending there may better the best score of that position;
 walking back from the end gives the best segmentation (Viterbi).  No piece has a space after
-another character, so texts fall apart before each run of spaces and equal words are solved once.
+another character, and hardly any joins letters to other signs.  So texts fall apart there, and equal
+words are solved once.
 
 Scores are log probabilities under Zipf's law over the order of the vocabulary, since a model made by merges
 ranks its pieces but has no probabilities.  Characters without a piece become one piece per byte.
@@ -14,7 +15,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,7 +31,7 @@ SPACE = "▁"  # how vocabularies write a space
 BYTE_SCORE = -30.0
 #: Words whose pieces a task remembers; past this it starts anew.
 REMEMBERED = 1_500_000
-SEGMENT = re.compile(r" *[^ ]+| +")
+LETTER = re.compile(r"[^\W\d_]")
 
 Vocabulary = tuple[tuple[str, bool], ...]
 
@@ -46,6 +49,22 @@ def vocabulary(folder: str | None = None) -> Vocabulary:
     )
 
 
+def segment_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Matches parts of a text that no piece reaches across.
+
+    Parts are spaces with the letters, or with the other signs, that follow them.  Letters that a piece joins to
+    a sign count as signs, and so do those that a piece joins to such letters.
+    """
+    pairs = {x for piece in pieces for x in pairwise(piece.lstrip(" "))}
+    letters = {x for pair in pairs for x in pair if LETTER.match(x)}
+    signs: set[str] = set()
+    while joined := {x for a, b in pairs if (a in letters) != (b in letters) for x in (a, b) if x in letters}:
+        letters -= joined
+        signs |= joined
+    letter = rf"[^\W\d_{re.escape(''.join(sorted(signs)))}]"
+    return re.compile(rf" *(?:{letter}+|(?:(?!{letter})[^ ])+)| +")
+
+
 class PieceCoder:
     def __init__(self, pieces: Vocabulary):
         self.automaton = ahocorasick.Automaton()
@@ -63,6 +82,7 @@ class PieceCoder:
             if piece and not piece.lstrip(" ").count(" "):
                 self.automaton.add_word(piece, (len(piece), i, -math.log(rank[i]) - spread))
         self.automaton.make_automaton()
+        self.segments = segment_pattern(self.automaton.keys())
         self.known: dict[str, bytes] = {}
 
     def _solve(self, segment: str) -> bytes:
@@ -80,7 +100,8 @@ class PieceCoder:
                     best[settled], back[settled] = score, (settled - 1, -1)
 
         for last, (length, i, own) in self.automaton.iter(segment):
-            settle(last)
+            if settled < last:
+                settle(last)
             score = best[last + 1 - length] + own
             if score > best[last + 1]:
                 best[last + 1], back[last + 1] = score, (last + 1 - length, i)
@@ -96,7 +117,7 @@ class PieceCoder:
         """Piece ids; a leading space is added, as the vocabulary expects of a first word."""
         if not text:
             return np.zeros(0, np.int32)
-        known, segments = self.known, SEGMENT.findall(" " + text)
+        known, segments = self.known, self.segments.findall(" " + text)
         for segment in set(segments).difference(known):
             if len(known) > REMEMBERED:
                 self.known = known = {x: known[x] for x in set(segments).intersection(known)}

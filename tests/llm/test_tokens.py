@@ -31,6 +31,16 @@ def test_best_segmentation_is_the_best_of_all():
         assert np.isclose(sum(score[vocabulary[i][0]] for i in ids), best(" " + t))
 
 
+def test_texts_only_fall_apart_where_no_piece_reaches():
+    text = "ab, cd  ef.gh\n²x 12"
+    assert pieces.segment_pattern(["ab", "c", " ef", ",", "12"]).findall(text) == [
+        "ab", ",", " cd", "  ef", ".", "gh", "\n", "²x", " 12"
+    ]
+    # A piece joins h to the point, and another g to h, so neither is taken from the sign before it.
+    assert pieces.segment_pattern([".h", "gh", "ab"]).findall(text)[3:6] == ["  ef", ".gh\n", "²x"]
+    assert "".join(pieces.segment_pattern([]).findall(text)) == text
+
+
 def test_histogram_answers_every_limit(documents):
     texts = ODD_TEXTS + invented_texts(40)
     ranks = token_counts.rank_file()
