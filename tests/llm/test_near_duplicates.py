@@ -53,14 +53,14 @@ def test_groups_match_all_pairs(documents, width):
 
 def test_long_posting_lists_lose_no_link(documents, monkeypatch):
     """Made-up texts that share most words, in groups whose only links may lie across parts of a list."""
-    monkeypatch.setattr(nd, "LIST_PART", 8)
+    monkeypatch.setattr(nd, "LIST_PART", 2)
     random_ = random.Random(5)
     base = invented_texts(1, seed=4, words=200)[0]
     texts = [base]
-    for _ in range(150):
+    for _ in range(70):
         texts.append(edited(random_.choice(texts[-4:]), random_.randrange(1, 9), random_))
     _, root = by_hand(texts, 2)
-    assert 1 < len(set(root)) < 60
+    assert 1 < len(set(root)) < 35
     assert {r.doc_id: r.component_id for r in nd.near_duplicates(documents(texts), 2).collect()} == dict(enumerate(root))
 
 
