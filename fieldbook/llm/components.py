@@ -24,18 +24,27 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return linked.filter("u != v").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Does each node have either one edge to a lesser node, or only edges from greater ones?"""
+    ends = F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+    )
+    nodes = edges.select(F.explode(ends).alias("end")).groupBy("end.node").agg(
+        F.sum("end.up").alias("up"), F.max("end.down").alias("down")
+    )
+    return nodes.filter("up + down > 1 and up > 0").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The least node that each node of the edges (u, v) reaches: node, component.
 
     A round costs two small shuffles and a checkpoint; rounds grow with the logarithm of the
-    edges.  Nodes that are a component's least are left out, as is whatever has no edge.
+    edges, and an earlier result among the edges needs none.  Nodes that are a component's least are left
+    out, as is whatever has no edge.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v").distinct()
-    state = None
-    while True:
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v").distinct().checkpoint()
+    while not _settled(edges):
         edges = _stars(_stars(edges, True), False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -288,11 +288,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         lambda rows: _agreeing(rows, True), "a long, b long", 50_000
     ).distinct()
     first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    links = written(
-        pairs.join(first, "a").join(second, "b").filter(_alike(width, percent)("text_a", "text_b"))
-        .select(F.col("a").alias("u"), F.col("b").alias("v")), "links"
-    )
-    groups = components(links)
+    links = pairs.join(first, "a").join(second, "b").filter(_alike(width, percent)("text_a", "text_b"))
+    groups = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
     # Whoever may still have a link to another component, with all such members of the list.
     known = _across_components(with_groups(lists, groups))
     left = _by_list(known, lambda rows: _agreeing(rows, False), "list long, id long", 50_000)
@@ -300,7 +297,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         with_groups(left, groups).join(texts, "id").select("list", "id", "component", "text"),
         lambda rows: _joining_links(rows, width, percent), "u long, v long", 500,
     )
-    groups = components(links.union(written(more.distinct(), "joining-links")))
+    groups = components(more.union(groups))
     return (
         signed.join(sets, ["set_a", "set_b"], "left").join(groups, F.col("id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
