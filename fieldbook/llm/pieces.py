@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # how vocabularies write a space
 #: A character spelled in bytes costs more than any piece.
 BYTE_SCORE = -30.0
-#: Words whose pieces a task remembers; past this it starts anew.
-REMEMBERED = 1_500_000
+#: Words whose pieces a task remembers; past this it keeps the half met first, which has the common ones.
+REMEMBERED = 800_000
 LETTER = re.compile(r"[^\W\d_]")
 
 Vocabulary = tuple[tuple[str, bool], ...]
@@ -118,9 +118,9 @@ class PieceCoder:
         if not text:
             return np.zeros(0, np.int32)
         known, segments = self.known, self.segments.findall(" " + text)
+        if len(known) > REMEMBERED:
+            self.known = known = dict(islice(known.items(), REMEMBERED // 2))
         for segment in set(segments).difference(known):
-            if len(known) > REMEMBERED:
-                self.known = known = {x: known[x] for x in set(segments).intersection(known)}
             known[segment] = self._solve(segment)
         return np.frombuffer(b"".join(map(known.__getitem__, segments)), np.int32)
 
