@@ -188,3 +188,35 @@ def county_exemption_rates(spark: SparkSession, folder: str) -> DataFrame:
             for kind in ("personal", "medical")
         }
     )
+
+
+def exemption_rate_relation(spark: SparkSession, folder: str) -> DataFrame:
+    """Do schools with more exemptions have lower vaccination rates?  Per state, and overall (null state).
+
+    Pairs each exemption percent of a school with each of its rates.  ``slope`` is the change in the rate
+    per percentage point of exemption by least squares, ``correlation`` is Pearson's.
+    """
+    raw = read_table(spark, folder, "school_reports").filter(F.col("xper") <= 100)
+    rows = distinct_rows(
+        raw.select(
+            "state", "name", "type", "enroll", sentinel_to_null("mmr").alias("mmr"),
+            sentinel_to_null("overall").alias("overall"), "xper", F.nanvl("xmed", F.lit(None)).alias("xmed"),
+        )
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(kind).alias("exemption_type"), F.lit(m).alias("measure"), F.col(c).alias("percent"), F.col(m).alias("rate"))
+        for c, kind in EXEMPTION_LABELS.items() for m in ("mmr", "overall")
+    ])
+    paired = rows.select("state", F.explode(pairs).alias("p")).select("state", "p.*").dropna(subset=["percent", "rate"])
+    together = F.covar_pop("percent", "rate")
+    figures = [
+        F.count(F.lit(1)).alias("n"), F.avg("percent").alias("mean_percent"), F.avg("rate").alias("mean_rate"),
+        F.when(F.min("percent") < F.max("percent"), F.round(F.try_divide(together, F.var_pop("percent")), 12)).alias("slope"),
+        F.when(
+            (F.min("percent") < F.max("percent")) & (F.min("rate") < F.max("rate")),
+            F.round(F.try_divide(together, F.stddev_pop("percent") * F.stddev_pop("rate")), 12),
+        ).alias("correlation"),
+    ]
+    keys = ["exemption_type", "measure"]
+    overall = paired.groupBy(*keys).agg(*figures).withColumn("state", F.lit(None).cast("string"))
+    return paired.groupBy("state", *keys).agg(*figures).unionByName(overall)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions import concat_label, format_fixed, round_half_even, sentinel_to_null
+from fieldbook.functions import concat_label, format_fixed, percent_label, round_half_even, sentinel_to_null
 from fieldbook.operators.aggregates import (
     count_by,
     count_by_predicate,
@@ -29,9 +29,10 @@ from fieldbook.operators.distributions import (
     scatter_grid,
     value_frequency,
 )
-from fieldbook.operators.joins import attach_scalar
+from fieldbook.operators.joins import attach_scalar, natural_left_join
 from fieldbook.operators.ordering import add_position, sort_key, top_k_with_ties
 from fieldbook.operators.reshape import unpivot_measures
+from fieldbook.plans.exemptions import exemption_rows
 from fieldbook.session import scratch_path
 from fieldbook.sources import read_table, snapshot_read, snapshot_write
 
@@ -540,3 +541,62 @@ def county_rate_trend(
         F.lit(later).alias("later_year"), "n_later", "mean_mmr_later",
         (F.col("mean_mmr_later") - F.col("mean_mmr_earlier")).alias("change"),
     )
+
+
+def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state's mean rates, share of schools below the MMR goal, and exemptions, side by side.
+
+    A state stands in the sheet as soon as it has clean rates; figures it never reported are null, and
+    exemptions it never reported count 0.
+    """
+    raw = schools(spark, folder)
+    rates = clean_rate_rows(raw).groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        F.avg("mmr").alias("mean_mmr"),
+        F.avg("overall").alias("mean_overall"),
+        F.count("mmr").alias("n_with_mmr"),
+        F.count_if(F.col("mmr") < MMR_THRESHOLD).alias("n_below"),
+    )
+    percents = exemption_rows(raw).groupBy("state").agg(
+        F.count_if(F.col("exemption_type") == "personal").alias("personal_rows"),
+        F.count_if(F.col("exemption_type") == "medical").alias("medical_rows"),
+    )
+    religious = count_by(raw.filter(F.col("xrel") == "TRUE"), ["state"], "religious_rows")
+    kinds = ["personal_rows", "medical_rows", "religious_rows"]
+    sheet = natural_left_join(natural_left_join(rates, percents), religious).fillna(0, kinds)
+    share = F.when(F.col("n_with_mmr") > 0, F.lit(100.0) * F.col("n_below") / F.col("n_with_mmr"))
+    return sheet.select(
+        *rates.columns, percent_label(share).alias("below_label"), *kinds,
+        sum((F.col(k) > 0).cast("int") for k in kinds).alias("exemption_kinds"),
+    )
+
+
+def county_name(c: F.Column) -> F.Column:
+    """One spelling per county: lower case, no outer blanks and no closing word "county"; empty is null."""
+    text = F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+    return F.nullif(F.regexp_replace(text, r"(\S)\s+county$", "$1"), F.lit(""))
+
+
+def county_catch_up_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and county, pupils without an MMR vaccination and how many more the 95 percent goal needs.
+
+    Each school short of the goal has to reach it by itself.  Only schools with both an enrollment and a rate
+    are counted; a county without any has null figures.
+    """
+    rows = distinct_rows(
+        schools(spark, folder).select(
+            "state", "name", "county", "type", "enroll", sentinel_to_null("mmr").alias("mmr")
+        )
+    )
+    enroll, mmr = F.col("enroll"), F.col("mmr")
+    counted = enroll.isNotNull() & mmr.isNotNull()
+    missing = F.greatest(F.lit(MMR_THRESHOLD) - mmr, F.lit(0.0))
+    out = rows.groupBy("state", county_name(F.col("county")).alias("county")).agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        F.count_if(counted).alias("n_counted"),
+        F.sum(F.when(counted, enroll)).alias("enrolled"),
+        F.sum(F.when(counted, enroll * (F.lit(100.0) - mmr) / 100)).alias("unvaccinated"),
+        F.sum(F.when(counted, enroll * missing / 100)).alias("catch_up"),
+    )
+    rate = F.lit(100.0) - F.lit(100.0) * F.col("unvaccinated") / F.col("enrolled")
+    return out.withColumn("weighted_rate", F.when(F.col("enrolled") != 0, rate))
