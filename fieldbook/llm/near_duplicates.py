@@ -53,12 +53,18 @@ def shingles(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     inside = text.same_row(words.rows, width)
     counts = np.diff(bounds)
     few = np.flatnonzero((counts > 0) & (counts < width))
-    rows = np.concatenate([words.rows[: len(inside)][inside], few]).astype(np.uint64)
+    rows = np.concatenate([words.rows[: len(inside)][inside], few])
     values = np.concatenate([runs.windows(width)[: len(inside)][inside], runs.hashes(bounds[few], bounds[few + 1])])
-    # The text's number takes the top bits, so that one sort separates texts.
-    bits = np.uint64(max(1, len(block).bit_length()))
-    keys = np.unique((rows << (np.uint64(64) - bits)) | (values >> bits))
-    return (keys >> (np.uint64(64) - bits)).astype(np.int64), text.mix(keys << bits)
+    if len(few):
+        order = np.argsort(rows, kind="stable")
+        rows, values = rows[order], values[order]
+    # Each text is sorted by itself, on whole hashes: they must not depend on what else is in the block.
+    ends = np.cumsum(np.bincount(rows, minlength=len(block))).tolist()
+    for first, end in zip([0, *ends], ends):
+        values[first:end].sort()
+    new = np.ones(len(rows), bool)
+    new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
+    return rows[new], values[new]
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:

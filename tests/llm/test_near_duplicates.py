@@ -64,6 +64,18 @@ def test_long_posting_lists_lose_no_link(documents, monkeypatch):
     assert {r.doc_id: r.component_id for r in nd.near_duplicates(documents(texts), 2).collect()} == dict(enumerate(root))
 
 
+def test_copies_meet_whatever_shares_their_block(documents):
+    """Made-up texts: exact and near copies, one half among many short texts and the other half alone."""
+    random_ = random.Random(3)
+    base = invented_texts(12, seed=6, words=300)
+    texts = base + [f"short {i}" for i in range(3000)]
+    crowded = documents(texts).select("doc_id", "text").coalesce(1)
+    copies = [t if i % 2 else edited(t, 2, random_) for i, t in enumerate(base)]
+    alone = documents(copies).coalesce(1).selectExpr("doc_id + 10000 as doc_id", "text")
+    rows = nd.near_duplicates(crowded.union(alone)).collect()
+    assert {r.doc_id - 10000: r.component_id for r in rows if r.doc_id >= 10000} == {i: i for i in range(len(base))}
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["same words here " * 3, None, "same words here " * 3, "", "other"])
     kept = nd.without_near_duplicates(docs)
