@@ -1,9 +1,10 @@
 """Scoring texts with an n-gram language model learnt from the corpus itself.
 
-All training documents are counted with Spark.  What goes to every task is bounded by shares of
-the corpus rather than by its size: the counts of words that make up at least ``LOOKUP_SHARE`` of
-all tokens, and a trie of n-grams that make up at least ``NGRAM_SHARE``; no more than one entry
-per share can exist.  Counts of rarer words reach the texts that use them through a join.
+All training documents are counted with Spark, and every n-gram that occurs at least ``LEAST_TIMES``
+belongs to the model, so that it grows with the corpus.  What goes to every task is bounded by shares of the
+corpus: the counts of words that make up at least ``LOOKUP_SHARE`` of all tokens, and a trie of the n-grams
+that make up at least ``NGRAM_SHARE``.  What the model knows of all others reaches the texts that use them
+through a join: an n-gram adds to a text's score the difference that it makes to that of shorter ones.
 
 Each level of the trie is one rising sequence, a context's number followed by the next word's, in
 Elias-Fano form: high parts as a bit string, low parts as they are.  A look-up searches only among the
@@ -15,8 +16,10 @@ from __future__ import annotations
 
 import io
 import tempfile
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ NGRAM_BITS = 18
 NGRAM_SHARE = 2.0**-NGRAM_BITS
 LOOKUP_SHARE = 2.0**-22
 ORDER = 3
+#: N-grams of two words and more that occur less often are not learnt.
+LEAST_TIMES = 2
 DISCOUNT = 0.75
 #: Steps per unit of a stored log10 probability.
 LEVELS_PER_UNIT = 2048
@@ -175,134 +180,192 @@ def _quantised(probability: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(np.maximum(probability, 1e-30)) * LEVELS_PER_UNIT), 0, 65535).astype(np.uint16)
 
 
-def _counted(docs: DataFrame, keys: Callable[[text.Block], np.ndarray]) -> DataFrame:
-    """How often each 64-bit key occurs over all texts: key, times."""
+def _linked(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of an n-gram from those of all but its last and all but its first word."""
+    return text.mix(context ^ text.mix(suffix + END_OF_TEXT))
+
+
+def _grams(rows: np.ndarray, hashes: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length: the places where n-grams end, and their keys."""
+    out = {1: (np.arange(len(rows)), hashes)}
+    for n in range(2, ORDER + 1):
+        _, shorter = out[n - 1]
+        # Where a text begins, runs reach into the one before; they are left out at the end.
+        out[n] = np.arange(n - 1, len(rows)), _linked(shorter[:-1], shorter[1:])
+    return {n: (at[same], keys[same]) for n, (at, keys) in out.items() for same in [text.same_row(rows, n)]}
+
+
+def _counted_words(docs: DataFrame) -> DataFrame:
+    """How often each token occurs over all texts: key, times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (keys(block) for batch in batches for block in text.blocks(batch["text"]))
+        found = (tokens(block)[1] for batch in batches for block in text.blocks(batch["text"]))
         for key, times in text.tally(found):
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], ["key", "times"])
 
     return docs.select("text").mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
 
 
-def _sorted_counts(table: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.toArrow()
-    keys, times = rows["key"].to_numpy().view(kind), rows["times"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], times[order]
+def _counted_runs(docs: DataFrame, n: int) -> DataFrame:
+    """N-grams that occur often enough: key, those of all but the last and all but the first word, times."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text.blocks(batch["text"]):
+                rows, hashes = tokens(block)
+                at, keys = _grams(rows, hashes)[n - 1]
+                follows = np.flatnonzero((at[1:] == at[:-1] + 1) & (rows[at[1:]] == rows[at[:-1]]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[follows].view(np.int64)), pa.array(keys[follows + 1].view(np.int64))], ["context", "suffix"]
+                )
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _linked(*(batch[c].to_numpy().view(np.uint64) for c in ("context", "suffix")))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+    counts = docs.select("text").mapInArrow(cut, "context long, suffix long").groupBy("context", "suffix").agg(
+        F.count("*").alias("times")
+    )
+    return counts.filter(F.col("times") >= LEAST_TIMES).mapInArrow(name, "key long, context long, suffix long, times long")
+
+
+def _numbers(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each key stands among the known ones, all of which must be there."""
+    order = np.argsort(known)
+    return order[np.searchsorted(known, keys, sorter=order)] if len(keys) else np.zeros(0, np.int64)
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from all of ``docs``; also returns the counts of every token (key, times)."""
+    """Learn from all of ``docs``.
+
+    Also returns what each n-gram outside the trie adds to a text (key, seen, gain): ``seen`` is the count of
+    a word that the model's own table lacks, ``gain`` a log10 probability.
+    """
     spark = docs.sparkSession
-    path = scratch_path(spark, "token-counts")
-    _counted(docs, lambda block: tokens(block)[1]).write.parquet(path)
-    counts = spark.read.parquet(path)
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    counts = written(_counted_words(docs), "token-counts")
     size = counts.agg(F.sum("times").alias("total"), F.count("*").alias("distinct")).first()
     total, distinct = size["total"] or 0, size["distinct"]
+    often = F.col("times") >= total * NGRAM_SHARE
 
-    words, times = _sorted_counts(counts.filter(F.col("times") >= total * LOOKUP_SHARE), np.uint64)
+    table = counts.filter(F.col("times") >= total * LOOKUP_SHARE).toArrow()
+    words, times = table["key"].to_numpy().view(np.uint64), table["times"].to_numpy()
+    order = np.argsort(words)
+    words, times = words[order], times[order]
     common = times >= total * NGRAM_SHARE
-    numbers = np.where(common, np.cumsum(common) - 1, -1)
-    parts = {"words": words, "counts": times, "numbers": numbers}
-    context_times, lower = times[common], (times[common] + 1) / (total + distinct + 1)
+    parts = {"words": words, "counts": times, "numbers": np.where(common, np.cumsum(common) - 1, -1)}
+    known = words[common].view(np.int64)
+    last = np.arange(len(known))
+
+    seen = F.when(F.col("times") < total * LOOKUP_SHARE, F.col("times"))
+    gains = [counts.filter(~often).select("key", seen.alias("seen"), F.lit(0.0).alias("gain"))]
+    shorter = counts.select("key", "times", ((F.col("times") + 1) / (total + distinct + 1)).alias("p"))
     for n in range(2, ORDER + 1):
-        packed = spark.sparkContext.broadcast((total, distinct, Model(total, distinct, parts).packed()))
-
-        def keys(block: text.Block, packed=packed, n=n) -> np.ndarray:
-            model = _mapped(packed)
-            rows, hashes = tokens(block)
-            _, number = model.look_up(hashes)
-            path = model.paths(rows, number)
-            after = (rows[1:] == rows[:-1]) & (path[n - 1][:-1] >= 0) & (number[1:] >= 0)
-            if n > 2:  # a rare pair at its end cannot make a common run
-                after &= path[n - 1][1:] >= 0
-            return (path[n - 1][:-1][after] << NGRAM_BITS) | number[1:][after]
-
-        runs, run_times = _sorted_counts(_counted(docs, keys).filter(F.col("times") >= total * NGRAM_SHARE), np.int64)
-        context, word = runs >> NGRAM_BITS, runs & ((1 << NGRAM_BITS) - 1)
-        own = (run_times - DISCOUNT) / context_times[context]
-        rest = np.clip(1 - np.bincount(context, own, len(context_times)), 0, 1)
+        runs = written(
+            _counted_runs(docs, n).join(shorter.select(F.col("key").alias("context"), F.col("times").alias("before")), "context")
+            .withColumn("own", (F.col("times") - DISCOUNT) / F.col("before")), "n-grams"
+        )
+        rests = written(runs.groupBy("context").agg(
+            F.greatest(1 - F.sum("own"), F.lit(1e-30)).alias("rest"), F.max("before").alias("times")
+        ), "contexts")
         # The same word after the context without its first word.
-        if n == 2:
-            shorter = lower[word]
-        else:
-            before = parts["last_words"][context]
-            at = Model(total, distinct, parts).levels[n - 1].find((before << NGRAM_BITS) | word)
-            shorter = np.where(at >= 0, lower[np.maximum(at, 0)], 0) if len(lower) else np.zeros(0)
-        probability = own + rest[context] * shorter
+        level = written(
+            runs.join(rests.select("context", "rest"), "context")
+            .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("less")), "suffix")
+            .withColumn("p", F.col("own") + F.col("rest") * F.col("less"))
+            .select("key", "context", "suffix", "times", "p", F.log10(F.col("p") / F.col("rest") / F.col("less")).alias("gain")),
+            "n-gram-scores",
+        )
+        none = F.lit(None).cast("long").alias("seen")
+        gains.append(rests.filter(~often).select(F.col("context").alias("key"), none, F.log10("rest").alias("gain")))
+        gains.append(level.filter(~often).select("key", none, "gain"))
+
+        held = rests.filter(often).select("context", "rest").toArrow()
+        rest = np.ones(len(known) + 1)  # one more than there are, for look-ups of -1
+        rest[_numbers(held["context"].to_numpy(), known)] = held["rest"].to_numpy()
         parts[f"{n - 1}.rest"] = _quantised(rest)
-        parts |= {f"{n}.{k}": v for k, v in EliasFano.of(runs).parts.items()}
-        parts[f"{n}.score"] = _quantised(probability)
-        parts["last_words"] = word
-        context_times, lower = run_times, probability
-    del parts["last_words"]
-    return Model(total, distinct, parts), counts
+        held = level.filter(often).select("key", "context", "suffix", "p").toArrow()
+        word = last[_numbers(held["suffix"].to_numpy(), known)]
+        path = (_numbers(held["context"].to_numpy(), known) << NGRAM_BITS) | word
+        order = np.argsort(path)
+        parts |= {f"{n}.{k}": v for k, v in EliasFano.of(path[order]).parts.items()}
+        parts[f"{n}.score"] = _quantised(np.append(held["p"].to_numpy()[order], 1))
+        known, last, shorter = held["key"].to_numpy()[order], word[order], level
+    rare = reduce(DataFrame.union, gains).groupBy("key").agg(F.max("seen").alias("seen"), F.sum("gain").alias("gain"))
+    return Model(total, distinct, parts), rare
 
 
-_held: dict[int, Model] = {}
+_held: dict[str, Model] = {}
 
 
-def _mapped(packed: Broadcast) -> Model:
-    """The broadcast model, mapped once per worker process."""
-    if id(packed.value) not in _held:
+def _mapped(name: str, packed: Broadcast) -> Model:
+    """The broadcast model, mapped once per worker process; no two models share a name."""
+    if name not in _held:
         _held.clear()
-        _held[id(packed.value)] = Model.mapped(*packed.value)
-    return _held[id(packed.value)]
-
+        _held[name] = Model.mapped(*packed.value)
+    return _held[name]
 
-_PARTS = pa.schema([
-    ("doc_id", pa.int64()), ("key", pa.int64()), ("times", pa.int64()), ("n_tokens", pa.int64()),
-    ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-])
 
-
-def text_scores(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Score every text of ``docs`` (doc_id, text) with a model and the counts it was learnt from.
+def text_scores(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
+    """Score every text of ``docs`` (doc_id, text) with a model and what it knows of rarer n-grams.
 
     n_tokens counts the end of the text too; n_known are the tokens that training saw.  base_score
     takes each token by its own, smoothed, count; score is the model's.  Both are log10.
     """
     packed = docs.sparkSession.sparkContext.broadcast((model.total, model.distinct, model.packed()))
+    name = uuid.uuid4().hex
     unit = float(np.log10(model.total + model.distinct + 1))
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _mapped(packed)
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _mapped(name, packed)
         for batch in batches:
             ids, at = batch["doc_id"].to_numpy(), 0
             for block in text.blocks(batch["text"]):
                 rows, hashes = tokens(block)
-                own, at = ids[at : at + len(block)], at + len(block)
+                n = len(block)
+                own, at = ids[at : at + n], at + n
                 count, number = model.look_up(hashes)
                 single = np.log10(np.maximum(count, 0) + 1.0) - unit
                 score = model.log_probabilities(rows, number, single)
-                n = len(block)
                 yield pa.RecordBatch.from_arrays([
-                    # A document's own row joins no token; its key only spreads these rows.
-                    pa.array(own), pa.array(text.mix(own.view(np.uint64)).view(np.int64)), pa.nulls(n, pa.int64()),
-                    pa.array(np.bincount(rows, minlength=n)), pa.array(np.bincount(rows, count > 0, n).astype(np.int64)),
+                    pa.array(own), pa.array(np.bincount(rows, minlength=n)),
+                    pa.array(np.bincount(rows, count > 0, n).astype(np.int64)),
                     pa.array(np.bincount(rows, single, n)), pa.array(np.bincount(rows, score, n)),
-                ], schema=_PARTS)
-                rare = count < 0
-                pairs, times = np.unique(np.rec.fromarrays([rows[rare], hashes[rare]]), return_counts=True)
-                m = len(pairs)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(own[pairs["f0"]]), pa.array(pairs["f1"].view(np.int64) if m else np.zeros(0, np.int64)),
-                    pa.array(times), *(pa.nulls(m, x.type) for x in list(_PARTS)[3:]),
-                ], schema=_PARTS)
-
-    rare = counts.filter(F.col("times") < model.total * LOOKUP_SHARE).select("key", F.col("times").alias("seen"))
-    found = docs.select("doc_id", "text").mapInArrow(
-        parts, "doc_id long, key long, times long, n_tokens long, n_known long, base double, score double"
-    ).join(rare, "key", "left")
-    # A rare token adds to both scores what its count adds to its smoothed probability.
-    more = F.coalesce(F.sum(F.col("times") * F.log10(F.col("seen") + 1)), F.lit(0.0))
-    known = F.coalesce(F.sum(F.when(F.col("seen").isNotNull(), F.col("times"))), F.lit(0))
-    return found.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + known).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.sum("base") + more).alias("base_score"), (F.sum("score") + more).alias("score"),
+                ], ["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The n-grams of each text that the trie lacks."""
+        model = _mapped(name, packed)
+        for batch in batches:
+            ids, first = batch["doc_id"].to_numpy(), 0
+            for block in text.blocks(batch["text"]):
+                rows, hashes = tokens(block)
+                paths = model.paths(rows, model.look_up(hashes)[1])
+                for n, (at, keys) in _grams(rows, hashes).items():
+                    lacks = paths[n][at] < 0
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[first + rows[at[lacks]]]), pa.array(keys[lacks].view(np.int64))], ["doc_id", "key"]
+                    )
+                first += len(block)
+
+    docs = docs.select("doc_id", "text")
+    more = docs.mapInArrow(outside, "doc_id long, key long").join(rare, "key").groupBy("doc_id").agg(
+        # A rare token adds to both scores what its count adds to its smoothed probability.
+        F.coalesce(F.sum(F.log10(F.col("seen") + 1)), F.lit(0.0)).alias("words"),
+        F.count("seen").alias("known"), F.sum("gain").alias("gain"),
+    )
+    found = docs.mapInArrow(sums, "doc_id long, n_tokens long, n_known long, base double, score double")
+    words = F.coalesce("words", F.lit(0.0))
+    return found.join(more, "doc_id", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"), (F.col("base") + words).alias("base_score"),
+        (F.col("score") + words + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 
@@ -313,5 +376,5 @@ def held_out_scores(docs: DataFrame, folds: int = 7, held: int = 2) -> DataFrame
     one token, its end.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held
-    model, counts = train(docs.filter(~held_out))
-    return text_scores(docs, model, counts).withColumn("held_out", held_out)
+    model, rare = train(docs.filter(~held_out))
+    return text_scores(docs, model, rare).withColumn("held_out", held_out)

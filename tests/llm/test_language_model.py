@@ -68,5 +68,15 @@ def test_context_helps_on_unseen_texts(documents):
     assert rows and all(r.score > r.base_score + 2 for r in rows)
 
 
+@pytest.mark.parametrize("bits", [2, 5, 8])
+def test_rare_runs_count_as_well(documents, monkeypatch, bits):
+    """However few n-grams the trie has room for, scores are those of the whole model."""
+    texts = ODD_TEXTS + [t for t in invented_texts(30, words=60) for _ in range(3)]
+    whole = {r.doc_id: r for r in lm.held_out_scores(documents(texts)).collect()}
+    monkeypatch.setattr(lm, "NGRAM_SHARE", 2.0**-bits)
+    for row in lm.held_out_scores(documents(texts)).collect():
+        assert abs(row.score - whole[row.doc_id].score) < 0.001 * row.n_tokens + 1e-6
+
+
 def test_no_documents(documents):
     assert lm.held_out_scores(documents([])).count() == 0
