@@ -6,7 +6,7 @@ import re
 import pytest
 
 from fieldbook.llm import decontamination
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 

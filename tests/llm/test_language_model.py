@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fieldbook.llm import language_model as lm
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 
 @pytest.mark.parametrize("values", [[], [0], [5, 6, 7, 900, 901, 10**9], list(range(300)), [2**40, 2**50]])

@@ -7,7 +7,7 @@ import pytest
 
 from fieldbook.llm import near_duplicates as nd
 from fieldbook.llm.components import components
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 
 def shingle_set(t, width):

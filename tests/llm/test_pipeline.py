@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.conftest import invented_texts
+from invented import invented_texts
 
 
 def test_each_stage_takes_effect(spark, documents, scratch):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fieldbook.llm import quality
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from fieldbook.llm import byte_repeats, word_repeats
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 
 def gone(texts, length):

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from fieldbook.llm import pieces, token_counts
-from tests.llm.conftest import ODD_TEXTS, invented_texts
+from invented import ODD_TEXTS, invented_texts
 
 
 def test_round_trip_of_odd_and_long_texts(documents):

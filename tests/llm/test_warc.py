@@ -5,7 +5,7 @@ import hashlib
 from pathlib import Path
 
 from fieldbook.llm import warc
-from tests.llm.conftest import ODD_TEXTS
+from invented import ODD_TEXTS
 
 
 def pages_and_rows(spark, path, htmls):
