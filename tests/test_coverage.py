@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import same_rows
-from conftest import data_folder
+from folders import data_folder
 from fieldbook.plans import coverage, exemptions, schools
 
 STANDALONE = {

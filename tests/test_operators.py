@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from folders import data_folder
 from fieldbook.operators.aggregates import count_by_predicate, mean_strict, threshold_share
 from fieldbook.operators.categories import order_levels, order_levels_by, relabel_levels
 from fieldbook.operators.clusters import connected_cells

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from fieldbook.plans import exemptions, maps, reports, schools, trails
 from fieldbook.sources import spread
 

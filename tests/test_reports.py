@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import diff, duck_connection, spark_rows
-from conftest import data_folder
+from folders import data_folder
 from fieldbook.plans import schools, sql_text
 from fieldbook.sources import SCHOOL_REPORTS_SCHEMA, csv_scan, snapshot_read, snapshot_write
 from fieldbook.sources.reports import accepted_records, classify_lines, file_headers, rejected_lines
