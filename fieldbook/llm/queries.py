@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.llm import (
-    byte_repeats, decontamination, language_model, near_duplicates, personal_data, pieces, quality, token_counts,
-    warc, word_repeats,
+    byte_repeats, collocations, decontamination, divergence, language_model, near_duplicates, packing, personal_data,
+    pieces, quality, token_counts, warc, word_repeats,
 )
 from fieldbook.session import scratch_path
 
@@ -70,3 +70,18 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs, and which one of each to keep."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their wording, and which terms set them apart."""
+    return divergence.divergence_audit(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together, for vocabularies and boilerplate checks."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), packing.tokenizer_file())
