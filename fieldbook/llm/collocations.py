@@ -108,7 +108,7 @@ def bit_table(fingerprints: DataFrame, before: np.ndarray | None = None) -> np.n
 def spelled_phrases(batches: Iterator[pa.RecordBatch], lengths: list[int], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Spell and count the phrases of each stretch of text that pass the filter; see ``phrase_counts``."""
     for stretch, langs in _stretches(batches):
-        codes, spellings = word_codes(stretch.block, WORD_BYTES, stretch.words)
+        _, codes, spellings = word_codes(stretch.block, WORD_BYTES)
         total = np.bincount(stretch.lang, minlength=len(langs))
         yield pa.record_batch([langs, pa.nulls(len(langs), pa.large_string()), np.zeros(len(langs), np.int32), total], schema=_PHRASES)
         for length in lengths:

@@ -47,10 +47,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for block in blocks(batch["text"], _COUNT_BYTES):
             block.data = LOWER[block.data]
-            words = block.words(LETTERS)
-            terms, spellings = word_codes(block, LETTERS, words)
+            starts, terms, spellings = word_codes(block, LETTERS)
             size = max(1, len(spellings))
-            in_text, n = np.unique(words.rows * size + terms, return_counts=True)
+            in_text, n = np.unique((np.searchsorted(block.offsets, starts, side="right") - 1) * size + terms, return_counts=True)
             key = groups[at + in_text // size] * size + in_text % size
             key, first = np.unique(key, return_inverse=True)
             group, term = key // size, key % size
@@ -66,8 +65,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def share(count: str, total: str, terms: str) -> Column:
     """A term's smoothed share in billionths, from 1 up; exact for any counts, of no meaning without terms."""
-    wide = f"cast({UNIT} as decimal(10, 0)) * cast({count} + 1 as decimal(19, 0))"
-    return F.expr(f"1 + ({wide}) div cast(greatest({total} + {terms}, 1) as decimal(19, 0))")
+    whole = f"greatest({total} + {terms}, 1)"
+    wide = f"(cast({UNIT} as decimal(10, 0)) * cast({count} + 1 as decimal(19, 0))) div cast({whole} as decimal(19, 0))"
+    # Decimals are slow, and only needed where the product passes 64 bits.
+    return F.expr(f"1 + if({count} < {UNIT}, {UNIT}L * ({count} + 1) div {whole}, {wide})")
 
 
 def distance(p: str, q: str) -> Column:

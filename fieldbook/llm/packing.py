@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fieldbook.llm.text import LOWER, _byte_class, blocks
+from fieldbook.llm.vocabulary import first_bytes, spelled
 
 SEQUENCE = 4096
 #: About how much text, and what each document counts besides its text, makes a group.
@@ -53,11 +55,16 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.whole = Tokenizer.from_str(tokenizer)
         self.whole.encode_special_tokens = True
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.remembered = lru_cache(REMEMBERED)(self.word)
 
     def word(self, word: str) -> np.ndarray:
-        if word.isascii() and word.isalpha():
-            ids = [token.id for token in self.whole.model.tokenize(word.lower())]
+        lowered = word.lower()
+        if lowered.isalpha() and max(lowered) < "\u0250":
+            # Latin letters are one word to the pre-tokenizer, and lower case is their only normal form.
+            if not lowered.isascii():
+                (lowered, _), = self.bytes.pre_tokenize_str(lowered)
+            ids = [token.id for token in self.whole.model.tokenize(lowered)]
         else:
             ids = self.whole.encode(word, add_special_tokens=False).ids
         return np.array(ids, np.uint32)
@@ -66,22 +73,16 @@ class WordEncoder:
         """The ids of each text, in order."""
         for block in blocks(column, _BLOCK_BYTES):
             data = LOWER[block.data]
-            inside = _SPACED[data]
-            first = inside.copy()
-            first[1:] &= ~inside[:-1] | (_LETTER[data[:-1]] & _SIGN[data[1:]]) | (_SIGN[data[:-1]] & _LETTER[data[1:]])
-            begins = block.offsets[:-1][np.diff(block.offsets) > 0]
-            first[begins] = inside[begins]
-            # Without the white space between them, each word ends where the next begins.
+            inside, letter, sign = _SPACED[data], _LETTER[data], _SIGN[data]
+            first = first_bytes(block, inside)
+            first[1:] |= (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:])
             starts = np.flatnonzero(first)
-            kept = np.concatenate([[0], np.cumsum(inside)])
-            ends = np.append(kept[starts], kept[-1])
-            words = pa.Array.from_buffers(
-                pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data[inside]))]
-            ).dictionary_encode()
+            words = spelled(data, inside, starts)
             coded = [
-                self.remembered(w) if len(w) <= LONGEST else self.word(w) for w in words.dictionary.to_pylist()
+                self.remembered(w) if len(w) <= LONGEST else self.word(w)
+                for w in words.dictionary.to_numpy(zero_copy_only=False)
             ] or [np.empty(0, np.uint32)]
-            sizes = np.array([len(ids) for ids in coded])
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
             ids, places = np.concatenate(coded), np.cumsum(sizes) - sizes
             codes = words.indices.to_numpy(zero_copy_only=False)
             tokens = np.concatenate([[0], np.cumsum(sizes[codes])])

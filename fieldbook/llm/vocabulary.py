@@ -5,18 +5,37 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from fieldbook.llm.text import Block, Words
+from fieldbook.llm.text import Block
 
 
-def word_codes(block: Block, kind: np.ndarray, words: Words) -> tuple[np.ndarray, pa.Array]:
-    """One code per word and the spellings the codes stand for; ``words`` are the block's words of ``kind``."""
-    letters = block.data[kind[block.data]]
-    ends = np.zeros(len(words.starts) + 1, np.int64)
-    np.cumsum(words.ends - words.starts, out=ends[1:])
-    spelled = pa.Array.from_buffers(
-        pa.large_string(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(letters))]
+def spelled(data: np.ndarray, inside: np.ndarray, first: np.ndarray) -> pa.DictionaryArray:
+    """The words of ``data``, whose bytes are those ``inside`` a word; each begins at a ``first`` byte.
+
+    Without the bytes between them, every word ends where the next one begins.
+    """
+    kept = np.cumsum(inside, dtype=np.int32 if len(inside) < 1 << 31 else np.int64)
+    ends = np.append(kept[first] - 1, kept[-1:]).astype(np.int64) if len(first) else np.zeros(1, np.int64)
+    letters = np.ascontiguousarray(data[inside])
+    return pa.Array.from_buffers(
+        pa.large_string(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(letters)]
     ).dictionary_encode()
-    return spelled.indices.to_numpy(zero_copy_only=False).astype(np.int64), spelled.dictionary
+
+
+def first_bytes(block: Block, inside: np.ndarray) -> np.ndarray:
+    """Where runs of bytes ``inside`` a word begin; a text's first byte never goes on with the text before."""
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = block.offsets[:-1][np.diff(block.offsets) > 0]
+    first[begins] = inside[begins]
+    return first
+
+
+def word_codes(block: Block, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Where the words of ``kind`` begin, one code for each, and the spellings that the codes stand for."""
+    inside = kind[block.data]
+    first = np.flatnonzero(first_bytes(block, inside))
+    words = spelled(block.data, inside, first)
+    return first, words.indices.to_numpy(zero_copy_only=False).astype(np.int64), words.dictionary
 
 
 def column_codes(column: pa.Array, missing: str) -> tuple[np.ndarray, pa.Array]:

@@ -24,7 +24,7 @@ def whole_ids(tokenizer, texts):
 
 def test_encoding_by_words_equals_encoding_whole_texts():
     random_ = random.Random(2)
-    letters = "abcXYZé ’'',.;-()12 \t\nßΣ̧́ 漢<|>=" 
+    letters = "abcXYZéÖİŉǅªĳ ’'',.;-()12 \t\nßΣ\u0327\u0301 漢<|>="
     texts = SIGNS + ODD_TEXTS + ["".join(random_.choices(letters, k=random_.randint(1, 60))) for _ in range(3000)]
     file = packing.tokenizer_file()
     tokenizer = Tokenizer.from_str(file)
