@@ -11,6 +11,7 @@ whose lengths are powers of two; these need no padding either.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -28,10 +29,10 @@ from fieldbook.llm.vocabulary import first_bytes, spelled
 
 SEQUENCE = 4096
 #: About how much text, and what each document counts besides its text, makes a group.
-GROUP_BYTES, ROW_BYTES = 1 << 25, 100
+GROUP_BYTES, ROW_BYTES = 1 << 24, 100
 #: Encoded words a task remembers, and the longest word it does.
-REMEMBERED, LONGEST = 400_000, 60
-_BLOCK_BYTES = 1 << 23
+REMEMBERED, LONGEST = 300_000, 60
+_BLOCK_BYTES = 1 << 22
 _SPACED = _byte_class((0x20, 0x20), (0x09, 0x0D))
 _LETTER = ~_byte_class((0x41, 0x5A), (0x61, 0x7A))
 _SIGN = ~_byte_class((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
@@ -58,7 +59,7 @@ class WordEncoder:
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.remembered = lru_cache(REMEMBERED)(self.word)
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> bytes:
         lowered = word.lower()
         if lowered.isalpha() and max(lowered) < "\u0250":
             # Latin letters are one word to the pre-tokenizer, and lower case is their only normal form.
@@ -67,7 +68,7 @@ class WordEncoder:
             ids = [token.id for token in self.whole.model.tokenize(lowered)]
         else:
             ids = self.whole.encode(word, add_special_tokens=False).ids
-        return np.array(ids, np.uint32)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
@@ -81,9 +82,9 @@ class WordEncoder:
             coded = [
                 self.remembered(w) if len(w) <= LONGEST else self.word(w)
                 for w in words.dictionary.to_numpy(zero_copy_only=False)
-            ] or [np.empty(0, np.uint32)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            ids, places = np.concatenate(coded), np.cumsum(sizes) - sizes
+            ]
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+            ids, places = np.frombuffer(b"".join(coded), "<u4"), np.cumsum(sizes) - sizes
             codes = words.indices.to_numpy(zero_copy_only=False)
             tokens = np.concatenate([[0], np.cumsum(sizes[codes])])
             bounds = tokens[np.searchsorted(starts, block.offsets)]
@@ -119,7 +120,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, end: int = 2) -> DataFrame:
                 for start in range(0, total, SEQUENCE):
                     rows.append((doc_id, start, total, data[4 * start : 4 * (start + SEQUENCE)]))
                     held += SEQUENCE
-                    if held > 1 << 24:
+                    if held > 1 << 22:
                         yield _piece_table(rows)
                         rows, held = [], 0
             yield _piece_table(rows)
@@ -223,7 +224,8 @@ def pack_documents(
                 i = order[whole + piece]
                 ids = data[i][4 * a : 4 * b]
                 rows.append((
-                    doc_ids[i], starts[i] + a, b - a, zlib.crc32(ids), totals[i], (key[0].as_py() << 32) + number, offset, ids
+                    doc_ids[i], starts[i] + a, b - a, zlib.crc32(ids), totals[i], (key[0].as_py() << 32) + number, offset,
+                    ids if with_ids else None,
                 ))
                 offset += b - a
         columns = dict(zip([*_PACKED_NAMES, "ids"], zip(*rows)))
