@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.text import Block, Runs, _byte_class, blocks, byte_runs, mix, same_row
+from fieldbook.llm.text import Block, Runs, _byte_class, blocks, byte_runs, mix, same_row, tally
 from fieldbook.llm.vocabulary import column_codes, word_codes
 from fieldbook.session import scratch_path
 
@@ -35,7 +35,9 @@ WORD_BYTES = _byte_class((0x20, 0x20), (0x09, 0x09), *[(x, x) for x in SPLITTERS
 _SPLITS = np.isin(np.arange(256), list(SPLITTERS))
 #: Bits of the filter: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
-_STRETCH_BYTES = 1 << 23
+_STRETCH_BYTES = 1 << 21
+#: Different fingerprints a task adds up before it hands them on.
+_HELD = 1 << 21
 _PHRASES = pa.schema([("lang", pa.large_string()), ("phrase", pa.large_string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
@@ -85,11 +87,10 @@ def frequent_fingerprints(docs: DataFrame, lengths: list[int], least: int, seen:
     """Fingerprints of runs of these lengths with at least ``least`` occurrences: fingerprint."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch, _ in _stretches(batches):
-            for length in lengths:
-                starts = stretch.starts(length, seen and seen.value)
-                found, n = np.unique(stretch.fingerprints(length)[starts], return_counts=True)
-                yield pa.record_batch([found.view(np.int64), n.astype(np.int64)], names=["fingerprint", "n"])
+        table = seen and seen.value
+        found = (s.fingerprints(length)[s.starts(length, table)] for s, _ in _stretches(batches) for length in lengths)
+        for fingerprints, n in tally(found, _HELD):
+            yield pa.record_batch([fingerprints.view(np.int64), n], names=["fingerprint", "n"])
 
     counted = docs.mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
     return counted.filter(F.col("n") >= least).select("fingerprint")
