@@ -38,7 +38,7 @@ FILTER_BITS = 1 << 26
 _STRETCH_BYTES = 1 << 21
 #: Different fingerprints a task adds up before it hands them on.
 _HELD = 1 << 21
-_PHRASES = pa.schema([("lang", pa.large_string()), ("phrase", pa.large_string()), ("words", pa.int32()), ("n", pa.int64())])
+_PHRASES = pa.schema([("key", pa.large_string()), ("n", pa.int64())])
 
 
 class Stretch:
@@ -107,11 +107,16 @@ def bit_table(fingerprints: DataFrame, before: np.ndarray | None = None) -> np.n
 
 
 def spelled_phrases(batches: Iterator[pa.RecordBatch], lengths: list[int], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Spell and count the phrases of each stretch of text that pass the filter; see ``phrase_counts``."""
+    """Spell and count the phrases of each stretch of text that pass the filter: key, n.
+
+    The key is the language, a tab and the phrase, in which no tab can be; one text shuffles in less space
+    than two.  Without a phrase it stands for all words of the language.
+    """
     for stretch, langs in _stretches(batches):
         _, codes, spellings = word_codes(stretch.block, WORD_BYTES)
         total = np.bincount(stretch.lang, minlength=len(langs))
-        yield pa.record_batch([langs, pa.nulls(len(langs), pa.large_string()), np.zeros(len(langs), np.int32), total], schema=_PHRASES)
+        prefixes = pc.binary_join_element_wise(langs, pa.scalar("", pa.large_string()), pa.scalar("\t", pa.large_string()))
+        yield pa.record_batch([prefixes, total], schema=_PHRASES)
         for length in lengths:
             found, starts = stretch.fingerprints(length), stretch.starts(length, seen)
             starts = starts[passes(seen, found[starts])]
@@ -122,41 +127,41 @@ def spelled_phrases(batches: Iterator[pa.RecordBatch], lengths: list[int], seen:
                 for k in range(length):
                     same &= codes[starts + k] == codes[pointers + k][group]
                 phrase = [spellings.take(pa.array(codes[pointers + k])) for k in range(length)]
-                yield pa.record_batch([
-                    langs.take(pa.array(stretch.lang[pointers])),
-                    pc.binary_join_element_wise(*phrase, pa.scalar(" ", pa.large_string())),
-                    np.full(len(pointers), length, np.int32),
-                    np.bincount(group[same], minlength=len(pointers)),
-                ], schema=_PHRASES)
+                phrase = pc.binary_join_element_wise(*phrase, pa.scalar(" ", pa.large_string()))
+                prefix = prefixes.take(pa.array(stretch.lang[pointers]))
+                keys = pc.binary_join_element_wise(prefix, phrase, pa.scalar("", pa.large_string()))
+                yield pa.record_batch([keys, np.bincount(group[same], minlength=len(pointers))], schema=_PHRASES)
                 starts = starts[~same]
 
 
 def phrase_counts(docs: DataFrame, lengths: list[int], seen: Broadcast) -> DataFrame:
     """Exact counts of the phrases that pass the filter, by their spelling: lang, phrase, words, n.
 
-    A row without a phrase has the number of all words of a language.
+    A row without a phrase (null) has the number of all words of a language.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spelled_phrases(batches, lengths, seen.value)
 
-    spelled = docs.mapInArrow(spell, "lang string, phrase string, words int, n long")
-    return spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    phrase = F.nullif(F.substring_index("key", "\t", -1), F.lit(""))
+    counts = docs.mapInArrow(spell, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.select(
+        F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"),
+        phrase.alias("phrase"), F.size(F.split(phrase, " ", -1)).alias("words"), "n",
+    )
 
 
 def _words(first: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice("split", first, length), " ")
 
 
-def scored(counts: DataFrame, least: int) -> DataFrame:
-    """Score each phrase of two words or more at its weakest cut: lang, phrase, words, a, l, r, score.
+def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score phrases of two words or more at their weakest cut: lang, phrase, words, a, l, r, score.
 
     The score is ``a * a / (l * r)`` in millionths, rounded down, for a phrase that occurs ``a`` times and
     parts that occur ``l`` and ``r`` times.
     """
-    counts = counts.filter(F.col("n") >= least)
-    phrases = counts.filter("words > 1").withColumn("split", F.split("phrase", " ", -1))
-    cuts = phrases.select(
+    cuts = phrases.withColumn("split", F.split("phrase", " ", -1)).select(
         "lang", "phrase", "words", F.col("n").alias("a"), "split", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")
     ).select(
         "lang", "phrase", "words", "a", "k",
@@ -176,13 +181,13 @@ def scored(counts: DataFrame, least: int) -> DataFrame:
 
 def without_fragments(phrases: DataFrame, share: int = 50) -> DataFrame:
     """Drop phrases of which a longer one makes up at least ``share`` percent of the occurrences."""
-    longer = phrases.filter("words > 2").select("lang", "words", "a", F.split("phrase", " ", -1).alias("split"))
+    longer = phrases.filter("words > 2").select("lang", "words", "n", F.split("phrase", " ", -1).alias("split"))
     parts = (
         longer.withColumn("length", F.explode(F.sequence(F.lit(2), F.col("words") - 1)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("length") + 1)))
-        .groupBy("lang", _words(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("a").alias("longer"))
+        .groupBy("lang", _words(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("n").alias("longer"))
     )
-    kept = F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True))
+    kept = F.coalesce(100 * F.col("longer") < share * F.col("n"), F.lit(True))
     return phrases.join(parts, ["lang", "phrase"], "left").filter(kept).drop("longer")
 
 
@@ -207,7 +212,8 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, most: int
     counts = spark.read.parquet(path)
 
     best = [F.desc("score"), F.desc("a"), "phrase"]
-    strong = without_fragments(scored(counts.filter(F.col("phrase").isNotNull()), least))
+    frequent = counts.filter(F.col("phrase").isNotNull())
+    strong = scored(without_fragments(frequent.filter("words > 1")), frequent)
     # Ranked within shares of a language first, so that no task sorts all of its phrases.
     shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*best)
     strong = strong.withColumn("rank", F.row_number().over(shares)).filter(F.col("rank") <= most)

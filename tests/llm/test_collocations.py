@@ -69,8 +69,8 @@ def test_equal_fingerprints_are_told_apart_by_their_text(monkeypatch):
     counts = Counter()
     for part in collocations.spelled_phrases(iter([pa.RecordBatch.from_pylist(rows)]), [2, 3], everything):
         for row in part.to_pylist():
-            counts[row["lang"], row["phrase"]] += row["n"]
+            counts[row["key"]] += row["n"]
     assert counts == {
-        ("en", None): 7, ("en", "a b"): 3, ("en", "b a"): 1, ("en", "b c"): 1, ("fr", None): 2, ("fr", "a b"): 1,
-        ("en", "a b a"): 1, ("en", "b a b"): 1, ("en", "a b c"): 1, ("und", None): 0,
+        "en\t": 7, "en\ta b": 3, "en\tb a": 1, "en\tb c": 1, "fr\t": 2, "fr\ta b": 1, "en\ta b a": 1, "en\tb a b": 1,
+        "en\ta b c": 1, "und\t": 0,
     }
