@@ -1,34 +1,8 @@
-"""Projection and column naming."""
+"""Runs of neighbouring columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
-
-from fieldbook.functions.names import clean_names
-
-__all__ = [
-    "clean_names",
-    "derive_columns",
-    "drop_columns",
-    "rename_columns",
-    "select_columns",
-    "select_range",
-]
-
-
-def select_columns(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Keep and order columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Remove columns; an unknown name is an error (Spark alone would ignore it)."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns: {missing}")
-    return df.drop(*cols)
+from pyspark.sql import DataFrame
 
 
 def select_range(df: DataFrame, first: str, last: str) -> list[str]:
@@ -38,24 +12,3 @@ def select_range(df: DataFrame, first: str, last: str) -> list[str]:
     if i > j:
         i, j = j, i
     return names[i : j + 1]
-
-
-def derive_columns(df: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns; each step sees the columns made by earlier steps."""
-    for step in steps:
-        df = df.withColumns(dict(step))
-    return df
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns, ``{old: new}``."""
-    missing = [c for c in mapping if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns: {missing}")
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def reorder(df: DataFrame, first: Sequence[str]) -> DataFrame:
-    """Put ``first`` columns first, the rest in their current order."""
-    rest = [c for c in df.columns if c not in first]
-    return df.select(*first, *rest)

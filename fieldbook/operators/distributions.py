@@ -8,7 +8,7 @@ statistics is used through scalar subqueries, so no join is planned.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,8 +120,12 @@ def _bandwidth(n: Column, sd: Column, iqr: Column, minimum: Column) -> Column:
     return F.lit(0.9) * lo * F.pow(n, F.lit(-0.2))
 
 
-def _quartiles(support: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact first and third quartile per group of weighted values ``(by, __v, __c)``.
+#: Columns and probabilities of the first and third quartile.
+QUARTILES = {"__q1": 0.25, "__q3": 0.75}
+
+
+def quantiles(support: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles per group of weighted values ``(by, __v, __c)``: a column for each of ``probabilities``.
 
     They interpolate linearly between order statistics.  Values are ranked within those that share three
     leading digits, and each such range begins where the counts before it end; no task holds a group.
@@ -142,7 +146,7 @@ def _quartiles(support: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.max(F.when((F.col("__end") > rank) & (F.col("__end") - F.col("__c") <= rank), F.col("__v")))
 
     out = []
-    for name, p in (("__q1", 0.25), ("__q3", 0.75)):
+    for name, p in probabilities.items():
         at = (F.col("__n") - 1) * F.lit(p)
         low, high = statistic(F.floor(at)), statistic(F.ceil(at))
         out.append((low + (high - low) * F.max(at - F.floor(at))).alias(name))
@@ -232,7 +236,7 @@ def kernel_density(
         .groupBy(*by)
         .agg(F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss"))
     )
-    stats = _with_columns_of(_with_columns_of(stats, var, by), _quartiles(support, by), by)
+    stats = _with_columns_of(_with_columns_of(stats, var, by), quantiles(support, by, QUARTILES), by)
     sd = F.sqrt(F.col("__ss") / (F.col("__n") - 1))
     iqr = F.col("__q3") - F.col("__q1")
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), sd, iqr, F.col("__min"))).select(
@@ -262,7 +266,7 @@ def approx_kernel_density(
         )
         .filter(F.col("__n") >= 2)
     )
-    stats = _with_columns_of(stats, _quartiles(counted, by), by)
+    stats = _with_columns_of(stats, quantiles(counted, by, QUARTILES), by)
     iqr = F.col("__q3") - F.col("__q1")
     stats = stats.withColumn("__h", _bandwidth(F.col("__n"), F.col("__sd"), iqr, F.col("__min")))
     stats = stats.withColumn("__delta", F.col("__h") / F.lit(nodes_per_bandwidth)).select(

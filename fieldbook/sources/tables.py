@@ -123,11 +123,16 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files that carry a header row.
 
-    With a ``schema`` (the normal case for known tables), every field is read as text, trimmed,
-    empty and ``NA`` become null, and each column is converted by name with a checked cast, so a
-    junk number becomes null instead of failing the job.  Without a schema, types are inferred.
+    With a ``schema`` (the normal case for known tables), every field is read as text, spaces and tabs
+    around it are cut off, empty and ``NA`` become null, and each column is converted by name with a
+    checked cast, so a junk number becomes null instead of failing the job.  Without a schema, types are
+    inferred.
+
+    A quoted field may hold line breaks.  Each file is therefore read by one task: deliver large
+    tables as many files.  All files of one call have the same header; one with other names or another
+    order fails the job instead of filling the wrong columns.
     """
-    options = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+    options = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false"}
     if schema is None:
         options.update(inferSchema="true", nullValue=null_values[0] if null_values else "",
                        ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
@@ -140,7 +145,7 @@ def csv_scan(
         if source is None:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.trim(F.col(f"`{source}`"))
+        text = F.trim(F.col(f"`{source}`"), F.lit(" \t"))
         text = F.when((text != "") & ~text.isin(*null_values), text)
         if isinstance(field.dataType, T.StringType):
             columns.append(text.alias(field.name))

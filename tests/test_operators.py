@@ -14,7 +14,7 @@ from folders import data_folder
 from fieldbook.operators.aggregates import count_by_predicate, mean_strict, threshold_share
 from fieldbook.operators.categories import order_levels, order_levels_by, relabel_levels
 from fieldbook.operators.clusters import connected_cells
-from fieldbook.operators.columns import drop_columns, select_range
+from fieldbook.operators.columns import select_range
 from fieldbook.operators.distributions import approx_kernel_density, histogram, kernel_density
 from fieldbook.operators.joins import first_match_join, natural_left_join
 from fieldbook.operators.ordering import top_k_with_ties
@@ -230,8 +230,6 @@ def test_reshape(spark):
     )
     assert [r.tags for r in explode_tags(df, "tags").collect()] == ["a", "a"]
     assert select_range(df, "xper", "tags") == ["xper", "xmed", "tags"]
-    with pytest.raises(ValueError):
-        drop_columns(df, "nope")
 
 
 # ---------------------------------------------------------------- connected cells
