@@ -24,7 +24,7 @@ from fieldbook.sources.reports import (
     latest_arrivals,
     rejected_lines,
 )
-from fieldbook.sources.tables import REPORT_LINES_SCHEMA, spread, table_path
+from fieldbook.sources.tables import REPORT_LINES_SCHEMA, snapshot_read, snapshot_write, spread, table_path
 
 MERGE_COLUMNS = ["file_name", "line_no", "file_id", "received_at", *RECORD_COLUMNS]
 
@@ -182,11 +182,11 @@ def current_lines(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merged_records(spark: SparkSession, table: str) -> DataFrame:
-    """The table's school records: one per file name and line number."""
-    first = F.min(F.struct("line_id", "file_id", "received_at", *RECORD_COLUMNS)).alias("first")
+    """The table's school records: one per file name and line number, from its last line where it repeats."""
+    last = F.max(F.struct("line_id", "file_id", "received_at", *RECORD_COLUMNS)).alias("last")
     records = accepted_records(classify_lines(current_lines(spark, table)))
-    return records.groupBy("file_name", "line_no").agg(first).select(
-        "file_name", "line_no", *[f"first.{c}" for c in MERGE_COLUMNS[2:]]
+    return records.groupBy("file_name", "line_no").agg(last).select(
+        "file_name", "line_no", *[f"last.{c}" for c in MERGE_COLUMNS[2:]]
     )
 
 
@@ -226,8 +226,11 @@ def report_stream_latest_files(spark: SparkSession, folder: str, root: str | Non
 def report_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the dataset's report arrivals into a persistent table and return its records.
 
-    With the same ``root`` a later call takes in only what has arrived since.
+    Saves the records, keyed by file name and line number, as ``records`` and the lines of any arrival that
+    could not become one as ``quarantine``, under ``root``.  With the same ``root`` a later call takes in
+    only what has arrived since, and replaces both tables.
     """
     root = root or scratch_path(spark, "upsert_merge")
     run_upsert_merge(spark, table_path(folder, "report_lines"), f"{root}/table", root)
-    return merged_records(spark, f"{root}/table")
+    snapshot_write(quarantined_lines(spark, f"{root}/table"), f"{root}/quarantine")
+    return snapshot_read(spark, snapshot_write(merged_records(spark, f"{root}/table"), f"{root}/records"))
