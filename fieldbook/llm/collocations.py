@@ -35,6 +35,9 @@ WORD_BYTES = _byte_class((0x20, 0x20), (0x09, 0x09), *[(x, x) for x in SPLITTERS
 _SPLITS = np.isin(np.arange(256), list(SPLITTERS))
 #: Bits of the filter: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
+#: The part of a fingerprint that is counted.  Runs that share it may let a rare phrase pass the filter, never
+#: stop a frequent one; phrases are counted by their spelling afterwards.
+_COUNTED = np.uint64((1 << 40) - 1)
 _STRETCH_BYTES = 1 << 21
 #: Different fingerprints a task adds up before it hands them on.
 _HELD = 1 << 21
@@ -88,7 +91,9 @@ def frequent_fingerprints(docs: DataFrame, lengths: list[int], least: int, seen:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = seen and seen.value
-        found = (s.fingerprints(length)[s.starts(length, table)] for s, _ in _stretches(batches) for length in lengths)
+        found = (
+            s.fingerprints(length)[s.starts(length, table)] & _COUNTED for s, _ in _stretches(batches) for length in lengths
+        )
         for fingerprints, n in tally(found, _HELD):
             yield pa.record_batch([fingerprints.view(np.int64), n], names=["fingerprint", "n"])
 
