@@ -12,10 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ RECORD_END = "\r\n\r\n"
 #: Shorter payloads are stored again each time; a reference would save nothing.
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
+#: Content lengths from here on cannot be true.
+LONGEST = 10**18
 _RECORD_ID = "urn:page:"
 
 _CANDIDATE = (
@@ -82,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
 
 @dataclass
 class _Open:
-    """A candidate whose content has not been read to its end."""
+    """A record whose content is being read."""
 
     row: dict
     left: int
@@ -97,9 +98,6 @@ class _Open:
         self.left -= len(content)
         self.tail = (self.tail + data[len(content) :])[:4]
 
-    def closed(self) -> bool:
-        return not self.left and len(self.tail) >= 4
-
 
 def _header(data: bytes) -> tuple[dict[str, str], int]:
     """Header fields by lower-case name, and where the content begins; 0 without a header's end."""
@@ -109,56 +107,67 @@ def _header(data: bytes) -> tuple[dict[str, str], int]:
 
 
 def _number(text: str) -> int | None:
-    found = re.search(r"(\d{1,18})>?$", text)
-    return int(found[1]) if found else None
+    """The whole number of up to 64 bits that a field ends with."""
+    found = re.search(r"(?<!\d)(-?\d{1,19})>?$", text)
+    return int(found[1]) if found and -(2**63) <= int(found[1]) < 2**63 else None
 
 
 @dataclass
 class _File:
-    """One archive as its pieces between version lines arrive in order."""
+    """One archive as its pieces between version lines arrive in order.
+
+    Every version line makes a candidate.  Only the payload of the record that the records before it lead to
+    is read and measured, so false version lines within a payload cost no more than other text.
+    """
 
     name: str
     at: int = 0
     first: bool = True
-    open: list[_Open] = field(default_factory=list)
+    expected: int = 0
+    open: _Open | None = None
 
     def piece(self, data: bytes) -> Iterator[dict]:
         if self.first:  # what stands before the first version line; nothing in a sound archive
             self.first = False
             self.at = len(data)
             return
-        for record in self.open:
-            record.feed(VERSION)
-            record.feed(data)
         start, self.at = self.at, self.at + len(VERSION) + len(data)
+        if self.open and start < self.expected:
+            self.open.feed(VERSION)
+            self.open.feed(data)
         fields, begin = _header(data)
         length = _number(fields.get("content-length", ""))
-        if begin and length is not None:
-            content = data[begin : begin + length]
-            http, skip = _header(content) if content.startswith(b"HTTP/") else ({}, 0)
-            row = {
-                "file": self.name, "start": start, "next": start + len(VERSION) + begin + length + len(RECORD_END),
-                "page_id": _number(fields.get("warc-record-id", "")), "url": fields.get("warc-target-uri"),
-                "record_type": fields.get("warc-type"), "refers_to": _number(fields.get("warc-refers-to", "")),
-                "payload_bytes": _number(http.get("content-length", "")),
-                "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-            }
-            record = _Open(row, length - skip, hashlib.sha1())
-            record.feed(data[begin + skip :])
-            self.open.append(record)
+        if not begin or length is None or not 0 <= length < LONGEST:
+            return
+        row = {
+            "payload_bytes": None, "file": self.name, "start": start, "next": start + len(VERSION) + begin + length + len(RECORD_END),
+            "page_id": _number(fields.get("warc-record-id", "")), "url": fields.get("warc-target-uri"),
+            "record_type": fields.get("warc-type"), "refers_to": _number(fields.get("warc-refers-to", "")),
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"), "intact": False,
+        }
+        if start != self.expected:
+            yield row
+            return
         yield from self.finished()
+        content = data[begin : begin + length]
+        http, skip = _header(content) if content.startswith(b"HTTP/") else ({}, 0)
+        self.open = _Open(row | {"payload_bytes": _number(http.get("content-length", ""))}, length - skip, hashlib.sha1())
+        self.open.feed(data[begin + skip :])
+        self.expected = row["next"]
 
     def finished(self) -> Iterator[dict]:
-        for record in [x for x in self.open if x.closed()]:
-            self.open.remove(record)
-            row = record.row
-            # A response's payload is measured as read; a revisit has none and states its original's.
-            if row["record_type"] == "response":
-                intact = record.payload.hexdigest() == row["payload_digest"]
-                row |= {"payload_bytes": record.size, "payload_digest": record.payload.hexdigest()}
-            else:
-                intact = record.size == 0
-            yield row | {"intact": intact and record.tail == RECORD_END.encode()}
+        """The record being read, once the next one or the file's end is reached."""
+        if not self.open:
+            return
+        record, self.open = self.open, None
+        row = record.row
+        # A response's payload is measured as read; a revisit has none and states its original's.
+        if row["record_type"] == "response":
+            intact = record.payload.hexdigest() == row["payload_digest"]
+            row |= {"payload_bytes": record.size, "payload_digest": record.payload.hexdigest()}
+        else:
+            intact = record.size == 0
+        yield row | {"intact": intact and not record.left and record.tail == RECORD_END.encode()}
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,30 +181,33 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for name, piece in zip(batch["file"].to_pylist(), batch["piece"], strict=True):
             if name != file.name:
+                rows += file.finished()
                 file = _File(name)
             rows += file.piece(piece.as_buffer().to_pybytes())
         yield pa.RecordBatch.from_pylist(rows, schema)
+    yield pa.RecordBatch.from_pylist(list(file.finished()), schema)
 
 
-def _reachable(group: pd.DataFrame) -> pd.DataFrame:
+def _reachable(group: pa.Table) -> pa.Table:
     """The records of one file that links lead to from its start, found by doubling the links."""
-    group = group.sort_values("start", ignore_index=True)
-    starts = group["start"].to_numpy()
+    group = group.sort_by("start")
+    starts, following = group["start"].to_numpy(), group["next"].to_numpy()
     n = len(starts)
-    link = np.searchsorted(starts, group["next"].to_numpy())
-    link = np.where((link < n) & (np.append(starts, -1)[link] == group["next"]), link, n)
+    link = np.searchsorted(starts, following)
+    link = np.where((link < n) & (np.append(starts, -1)[link] == following), link, n)
     link, kept = np.append(link, n), np.zeros(n + 1, bool)
     kept[0] = n > 0 and starts[0] == 0
     for _ in range(max(1, n.bit_length())):
         kept[link[kept]] = True
         link = link[link]
-    return group[kept[:n]]
+    return group.filter(pa.array(kept[:n]))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under ``path``: one row each, without the payloads.
 
-    ``intact`` is false where a payload does not have its digest or the record's end is missing.
+    ``intact`` is false where a payload does not have its digest or the record's end is missing, as in the
+    last record of an archive that was cut off.
     Archives must be gzipped, since Spark then gives each to one task, which streams it.
     """
     pieces = (
@@ -203,4 +215,4 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
     )
     candidates = pieces.mapInArrow(_candidates, _CANDIDATE)
-    return candidates.groupBy("file").applyInPandas(_reachable, _CANDIDATE)
+    return candidates.groupBy("file").applyInArrow(_reachable, _CANDIDATE)

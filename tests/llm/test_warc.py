@@ -45,5 +45,37 @@ def test_damaged_payload_is_noticed(spark, scratch):
     assert {r.page_id: r.intact for r in warc.read_archives(spark, scratch + "/copy").collect()} == {0: True, 1: False}
 
 
+def test_ids_of_any_size(spark, scratch):
+    ids = [-5, 0, 10**18 + 7, 2**63 - 1, -(2**63)]
+    pages = spark.createDataFrame([(i, "http://host.example", "same page " * 200) for i in ids], "page_id long, url string, html string")
+    warc.write_archives(pages, scratch + "/archives")
+    got = {r.page_id: r.refers_to for r in warc.read_archives(spark, scratch + "/archives").collect()}
+    assert got == {i: None if i == max(ids) else max(ids) for i in ids}
+
+
+def test_archive_that_was_cut_off(spark, scratch):
+    pages_and_rows(spark, scratch + "/archives", ["first page", "second page"])
+    Path(scratch, "copy").mkdir()
+    for file in Path(scratch, "archives").glob("*.gz"):
+        Path(scratch, "copy", file.name).write_bytes(gzip.compress(gzip.decompress(file.read_bytes())[:-8]))
+    got = warc.read_archives(spark, scratch + "/copy").collect()
+    assert {r.page_id for r in got} == {0, 1} and not all(r.intact for r in got)
+    assert all(r.payload_bytes < len("second page") for r in got if r.page_id == 1)
+
+
+def test_many_false_version_lines_are_read_once():
+    # Made up for the test: each claims to be a record that reaches far beyond the page.
+    false = b"WARC-Type: response\r\nContent-Length: 900000000\r\n\r\n"
+    count = 20_000
+    size = count * (len(false) + len(warc.VERSION))
+    file, read = warc._File("one"), []
+    real = b"WARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: %d\r\n\r\n" % size
+    for piece in [b"", real, *[false] * (count - 1), false + b"\r\n\r\n"]:
+        read += file.piece(piece)
+        assert file.open is None or file.open.row["page_id"] == 1
+    last = list(file.finished())
+    assert len(read) == count and [(r["page_id"], r["payload_bytes"]) for r in last] == [(1, size)]
+
+
 def test_no_pages(spark, scratch):
     assert pages_and_rows(spark, scratch + "/archives", []) == {}
