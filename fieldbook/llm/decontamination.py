@@ -100,8 +100,9 @@ def compile_passages(items: pa.Table) -> list[Passages]:
         for i in range(len(block)):
             own = words.hashes[bounds[i] : bounds[i + 1]].tolist()
             length = min(WINDOW_WORDS, len(own))
+            named = {names[at + i]} - {None}
             for k in range(len(own) - length + 1 if own else 0):
-                by_length.setdefault(length, {}).setdefault(tuple(own[k : k + length]), set()).add(names[at + i])
+                by_length.setdefault(length, {}).setdefault(tuple(own[k : k + length]), set()).update(named)
         at += len(block)
     return [Passages.of(x) for x in by_length.values()]
 
@@ -147,7 +148,7 @@ def find_passages(passages: list[Passages], column: str = "text") -> Column:
 
 def _found(docs: DataFrame, benchmark: DataFrame, pass_bytes: int) -> DataFrame:
     """The documents with a column ``found``, however large the benchmark is."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // pass_bytes
     for k in range(passes):
@@ -180,8 +181,8 @@ def _found(docs: DataFrame, benchmark: DataFrame, pass_bytes: int) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Benchmark passages in each whole document (``doc_id``).
 
-    Items without an id or a text are left out; a document without words has no hits.  Besides
-    the counts, ``spans`` has the word positions of the passages (end exclusive).
+    Items without a text are left out; those without an id mark words but are neither counted nor listed.
+    A document without words has no hits.  Besides the counts, ``spans`` has the word positions of the passages (end exclusive).
     """
     found = _found(docs.select("doc_id", "text"), benchmark, pass_bytes).select("doc_id", "found.*")
     hit = F.aggregate("spans", F.lit(0), lambda n, x: n + x["end"] - x["start"]).cast("long")
@@ -195,4 +196,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_
 def clean_documents(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
     slim = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return _found(slim, benchmark, pass_bytes).filter(F.size("found.items") == 0).select("row.*")
+    return _found(slim, benchmark, pass_bytes).filter(F.size("found.spans") == 0).select("row.*")

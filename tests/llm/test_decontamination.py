@@ -52,5 +52,9 @@ def test_clean_documents(spark, documents):
     kept = decontamination.clean_documents(docs, items)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+    nameless = items.selectExpr("CAST(NULL AS INT) AS item_id", "text")
+    assert sorted(r.doc_id for r in decontamination.clean_documents(docs, nameless).collect()) == [0, 1]
+    hits = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in decontamination.contamination(docs, nameless).collect()}
+    assert hits == {0: (0, 0, False), 1: (0, 0, False), 2: (12, 0, True)}
     assert decontamination.clean_documents(docs, items.limit(0)).count() == 3
     assert decontamination.contamination(docs.limit(0), items).count() == 0
