@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,15 +19,21 @@ from pyspark.sql import functions as F
 from fieldbook.session import checkpoint_root
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the split pattern knows it.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Runs of white space from this length on are encoded by themselves, since the split pattern fails on very long ones.
+LONG_RUN = 100_000
+#: Such a run as the split pattern takes it: without its last character where text follows.
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{{LONG_RUN},}}(?={SPACE}|\Z)")
 #: Lengths are summed in pages of this many, then within each page, so no window holds them all.
 PAGE = 4096
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+        "ranks", pat_str=pattern, special_tokens={},
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
     )
 
@@ -37,13 +44,22 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def count_tokens(ranks: bytes, text: str) -> int:
+    """Tokens of one text, however long its runs of white space are."""
+    encode, total, at = _encoding(ranks).encode_ordinary, 0, 0
+    for run in LONG_SPACE.finditer(text):
+        unsplit = _encoding(ranks, r"[\s\S]+").encode_ordinary
+        total += len(encode(text[at : run.start()])) + len(unsplit(run[0]))
+        at = run.end()
+    return total + len(encode(text[at:]))
+
+
 def encoded_length(ranks: bytes, column: str = "text") -> Column:
     """Tokens of each whole text; a null or empty text has none."""
 
     @F.arrow_udf("bigint")
     def length(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks).encode_ordinary
-        return pa.array([len(encode(x.as_py())) if x.is_valid else 0 for x in texts], pa.int64())
+        return pa.array([count_tokens(ranks, x.as_py()) if x.is_valid else 0 for x in texts], pa.int64())
 
     return length(F.col(column))
 

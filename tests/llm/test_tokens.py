@@ -58,6 +58,15 @@ def test_histogram_answers_every_limit(documents):
     assert token_counts.token_count_report(documents([])).count() == 0
 
 
+def test_long_white_space_counts_as_encoded_at_once():
+    ranks = token_counts.rank_file()
+    run = token_counts.LONG_RUN
+    for text in ["a" + " " * run + "b", "a" + " \n" * run + " ", "\t" * (run + 1) + "x  y" + "\n" * run + ".", " " * run, " " * (run - 1) + "é"]:
+        assert token_counts.count_tokens(ranks, text) == len(token_counts._encoding(ranks).encode_ordinary(text))
+    # Too long to be split by the pattern.
+    assert token_counts.count_tokens(ranks, "a" + " " * 1_000_001 + "b" + "\n" * 2_000_000) > 2
+
+
 def test_suffix_sums_cross_pages(spark):
     lengths = [0, 5, 4095, 4096, 4097, 9000, 9000, 50000]
     histogram = spark.createDataFrame([(x, lengths.count(x)) for x in set(lengths)], "n_tokens long, n_docs long")
