@@ -31,8 +31,6 @@ LOOSE = {
 }
 CUES = r"(?i)(mail|contact|tel|phone|call|fax|mobile|card|visa|account|ip|address|host)\W*$"
 CONTEXT = 16
-#: At most so many proposals, chosen by a hash, teach the trees.
-TRAINING_ROWS = 20_000
 #: Among held-out proposals above a threshold, at least this share is confirmed data.
 PRECISION = 0.9
 FEATURES = ["digits", "letters", "marks", "dots", "blanks", "parts", "longest", "plus", "at", "cue", "glued"]
@@ -126,17 +124,21 @@ def _proposed(matches: DataFrame, base: DataFrame) -> DataFrame:
 
 def _selected(proposals: DataFrame) -> DataFrame | None:
     """Proposals beyond the confirmed spans that the trees take for personal data; None if nothing can be learnt."""
-    featured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_features(proposals))
-    spread = F.xxhash64("doc_id", "start", "kind")
-    rows = featured.select("features", "kind", F.col("known").cast("double").alias("label"), spread.alias("spread"))
-    sample = rows.orderBy("spread").limit(TRAINING_ROWS).withColumn("held", F.pmod("spread", F.lit(4)) == 0).checkpoint()
-    if sample.filter("not held").select("label").distinct().count() < 2:
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    rows = _with_features(proposals)
+    held = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(4)) == 0
+    # All proposals count; those of the same form are one row, weighted by their number.
+    forms = assembler.transform(
+        rows.groupBy(*FEATURES, "kind", F.col("known").cast("double").alias("label"), held.alias("held"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    ).select("features", "kind", "label", "held", "weight").checkpoint()
+    if forms.filter("not held").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.filter("not held"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(forms.filter("not held"))
     chance = F.floor(vector_to_array("probability")[1] * 100)
     # From the top down: the lowest step whose proposals, and all above, are confirmed often enough.
-    steps = model.transform(sample.filter("held")).groupBy("kind", chance.alias("step")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")
+    steps = model.transform(forms.filter("held")).groupBy("kind", chance.alias("step")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     )
     above = Window.partitionBy("kind").orderBy(F.desc("step"))
     thresholds = (
@@ -144,7 +146,7 @@ def _selected(proposals: DataFrame) -> DataFrame | None:
         .filter(F.col("share") >= PRECISION).groupBy("kind").agg(F.min("step").alias("threshold"))
     )
     return (
-        model.transform(featured.filter("not known")).join(F.broadcast(thresholds), "kind")
+        model.transform(assembler.transform(rows.filter("not known"))).join(F.broadcast(thresholds), "kind")
         .filter(chance >= F.col("threshold")).select("doc_id", "kind", "start", "end", F.lit(False).alias("base"))
     )
 

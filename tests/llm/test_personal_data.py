@@ -69,6 +69,23 @@ def test_trees_leave_plain_numbers_alone(documents):
         assert row.doc_id % 2 or row.spans == ""
 
 
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    n, learnt = 30_000, []
+    proposals = spark.range(n).selectExpr(
+        "id AS doc_id", "'number' AS pattern", "if(id % 3 = 0, '(469) 555-3334', '2024 01 02 03') AS match", "'call ' AS before",
+        "'' AS after", "0L AS start", "14L AS end", "'phone' AS kind", "id % 3 = 0 AS known",
+    )
+    fit = personal_data.GBTClassifier.fit
+
+    def recorded(self, rows):
+        learnt.append(rows.agg({"weight": "sum"}).first()[0] if "weight" in rows.columns else rows.count())
+        return fit(self, rows)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", recorded)
+    assert personal_data._selected(proposals).count() == 0
+    assert learnt == [proposals.filter("pmod(xxhash64(doc_id, start, kind), 4) <> 0").count()]
+
+
 def test_redaction(documents):
     docs = documents(["é a.b@c.de, or 10.0.0.1!", None, "nothing here", "+4915112345678@mail.example.com", ""])
     out = personal_data.redacted(docs)
