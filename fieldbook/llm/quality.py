@@ -3,12 +3,13 @@
 The classifier has two heads over the same features, one for low quality and one for toxic
 language.  Features are hashed: which words a text has, and how often each run of four UTF-8
 bytes occurs in it, relative to its length.  Both heads are logistic regressions; a line fitted
-to the scores of labelled rows that training did not see turns them into probabilities.
+to the scores of labelled rows that training did not see turns them into probabilities.  Many labelled
+documents are fitted in parts, whose log odds are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A document goes when either head gives it at least this probability.
 REJECT_AT = 0.5
-#: At most so many labelled documents are used to fit the classifier, chosen by a hash of doc_id.
-TRAINING_ROWS = 5000
+#: Labelled documents are fitted in parts of about so many.
+PART_ROWS = 5000
+#: Constant of a head that never rejects, for want of examples.
+UNTAUGHT = -50.0
 BUCKET_BITS = 18
 CHARACTERS = 4
 #: Weight of the character frequencies against the presence of one word.
@@ -145,25 +148,20 @@ def judge(classifier: Classifier, column: str = "text") -> Column:
     return judged(F.col(column))
 
 
-def _training_features(docs: DataFrame) -> DataFrame:
-    @F.arrow_udf("struct<words:binary,characters:binary,counts:binary>")
-    def featured(texts: pa.Array) -> pa.Array:
-        out = []
-        for block in text.blocks(texts):
-            rows, words = word_features(block)
-            bounds = text.row_bounds(rows, len(block))
-            buckets, inside, _ = character_features(block)
-            for i in range(len(block)):
-                own = slice(block.offsets[i], min(block.offsets[i + 1], len(buckets)))
-                characters, counts = np.unique(buckets[own][inside[own]], return_counts=True)
-                out.append({
-                    "words": words[bounds[i] : bounds[i + 1]].astype(np.int32).tobytes(),
-                    "characters": characters.astype(np.int32).tobytes(),
-                    "counts": (counts / max(1, counts.sum())).astype(np.float32).tobytes(),
-                })
-        return pa.array(out, pa.struct([(x, pa.binary()) for x in ("words", "characters", "counts")]))
-
-    return docs.select("doc_id", "low_quality", "toxic", featured("text").alias("f")).select("*", "f.*").drop("f")
+def _training_features(texts: pa.Array) -> dict[str, pa.Array]:
+    """Word buckets, character buckets and relative character counts of each text, as bytes."""
+    out = {"words": [], "characters": [], "counts": []}
+    for block in text.blocks(texts):
+        rows, words = word_features(block)
+        bounds = text.row_bounds(rows, len(block))
+        buckets, inside, _ = character_features(block)
+        for i in range(len(block)):
+            own = slice(block.offsets[i], min(block.offsets[i + 1], len(buckets)))
+            characters, counts = np.unique(buckets[own][inside[own]], return_counts=True)
+            out["words"].append(words[bounds[i] : bounds[i + 1]].astype(np.int32).tobytes())
+            out["characters"].append(characters.astype(np.int32).tobytes())
+            out["counts"].append((counts / max(1, counts.sum())).astype(np.float32).tobytes())
+    return {name: pa.array(values, pa.binary()) for name, values in out.items()}
 
 
 def _logistic(rows, columns, values, target, n_columns, penalty=1e-3, steps=60) -> np.ndarray:
@@ -235,7 +233,7 @@ def _fitted(table: pa.Table) -> Classifier:
     keep = common[columns]
     rows, columns, values = rows[keep], number[columns[keep]], values[keep]
     held = np.random.default_rng(7).random(n) < 0.2
-    out = Classifier(np.zeros((2, size), np.float32), np.zeros((2, size), np.float32), np.ones(2), np.full(2, -50.0))
+    out = Classifier(np.zeros((2, size), np.float32), np.zeros((2, size), np.float32), np.ones(2), np.full(2, UNTAUGHT))
     for head, name in enumerate(("low_quality", "toxic")):
         target = targets[name]
         if len(set(target[~held])) < 2 or len(set(target[held])) < 2:
@@ -259,35 +257,50 @@ def _fitted(table: pa.Table) -> Classifier:
     return out
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Classifier:
-    """Fit the classifier on at most ``max_rows`` labelled documents.
+def _log_odds(part: pa.Table) -> pa.Table:
+    """The calibrated log odds that one part's documents teach, as (head, place, value), times their number.
+
+    Places are the word buckets, then the character buckets, the constant and the number of documents.  A
+    head without examples of both kinds has no rows.
+    """
+    part = part.combine_chunks()
+    features = _training_features(part["text"].combine_chunks())
+    model = _fitted(pa.table({**{c: part[c] for c in ("doc_id", "low_quality", "toxic")}, **features}))
+    heads, places, values = [], [], []
+    for head in np.flatnonzero(model.shift != UNTAUGHT):
+        weights = np.concatenate([model.words[head], model.characters[head]]) * model.slope[head]
+        line = np.append(weights, [model.shift[head], 1.0]) * part.num_rows
+        at = np.flatnonzero(line)
+        heads.append(np.full(len(at), head))
+        places.append(at)
+        values.append(line[at])
+    joined = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays]).astype(kind)
+    return pa.table({"head": joined(heads, np.int32), "place": joined(places, np.int32), "value": joined(values, np.float64)})
+
+
+def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> Classifier:
+    """Fit the classifier on all labelled documents.
 
     ``labels`` has doc_id, quality (0 is low) and toxic (1 is toxic); rows with a null in any of
-    them are left out.  With no labelled row of one kind, that head never rejects.  One task fits the
-    bounded sample, so only the weights come to the driver.
+    them are left out.  With no labelled row of one kind, that head never rejects.  The documents are
+    dealt by a hash to parts of about ``part_rows``; each part is fitted by itself, and the classifier's
+    log odds are the mean of theirs.  Only the summed weights come to the driver.
     """
-    chosen = (
-        labels.select("doc_id", "quality", "toxic").dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-        .select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    known = labels.select("doc_id", "quality", "toxic").dropna()
+    parts = max(1, math.ceil(known.count() / part_rows))
+    chosen = known.select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    sums = (
+        docs.select("doc_id", "text").join(chosen, "doc_id")
+        .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+        .applyInArrow(_log_odds, "head int, place int, value double")
+        .groupBy("head", "place").agg(F.sum("value").alias("value")).toArrow()
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    names = ["words", "characters", "slope", "shift"]
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if held:
-            model = _fitted(pa.Table.from_batches(held))
-            parts = [getattr(model, name).astype(np.float64 if name in ("slope", "shift") else np.float32) for name in names]
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names)
-
-    features = _training_features(sample).repartition(1)
-    row = features.mapInArrow(fit, ", ".join(f"{name} binary" for name in names)).first()
-    if row is None:
-        nothing = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-        return Classifier(nothing, nothing, np.ones(2), np.full(2, -50.0))
-    words, characters = (np.frombuffer(row[name], np.float32).reshape(2, -1) for name in names[:2])
-    return Classifier(words, characters, *(np.frombuffer(row[name], np.float64) for name in names[2:]))
+    size = 1 << BUCKET_BITS
+    lines = np.zeros((2, 2 * size + 2))
+    lines[sums["head"].to_numpy(), sums["place"].to_numpy()] = sums["value"].to_numpy()
+    taught = lines[:, -1] > 0
+    lines /= np.where(taught, lines[:, -1], 1)[:, None]
+    return Classifier(lines[:, :size], lines[:, size:-2], np.ones(2), np.where(taught, lines[:, -2], UNTAUGHT))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

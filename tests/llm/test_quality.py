@@ -52,6 +52,16 @@ def test_classifier_rejects_unseen_bad_documents(documents, labelled):
     assert len(wrong) <= 2
 
 
+def test_every_labelled_document_is_learnt_from(documents, labelled):
+    """Fitted in two parts, neither of which holds all examples."""
+    texts, labels = labelled
+    docs, known = documents(texts), labels.filter("doc_id < 300")
+    judged = docs.select("doc_id", quality.judge(quality.train(docs, known, 150)).alias("j")).select("doc_id", "j.*")
+    rows = judged.filter("doc_id >= 300 and not base_failed").collect()
+    wrong = [r.doc_id for r in rows if r.kept != (r.doc_id % 5 != 1 and r.doc_id % 7 != 2)]
+    assert len(wrong) <= 5
+
+
 def test_good_documents_keep_their_columns(documents, labelled):
     texts, labels = labelled
     docs = documents(texts + [None])
