@@ -5,9 +5,10 @@ set of ring vertices ``(region, ring_id, seq, x, y)``.  Containment uses the eve
 rule over all rings of a region, which handles holes and islands.
 
 The containment join never compares every point with every edge.  Region bounding boxes are cut
-into grid cells and points are equi-joined to the cells they fall in; crossing edges are then
-looked up by region and horizontal band, so each point meets only the edges of regions whose box
-contains it, in its own band.  Identical points are merged before the join and carry a weight.
+into grid cells; each cell lists its candidate regions with their edges in its horizontal band, and
+points are equi-joined to the cell they fall in.  The cells are sent to every task and the points stay
+where they are, so that a crowded region or band is never gathered in one task.  Identical points are
+merged before the join and carry a weight.
 """
 
 from __future__ import annotations
@@ -61,12 +62,54 @@ def ring_edges(
     )
 
 
-def _crossing(x: Column, y: Column) -> Column:
-    """Even-odd rule test of edge (x1, y1)-(x2, y2) against the ray from (x, y) towards +x."""
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+def _crosses(edge: Column, x: Column, y: Column) -> Column:
+    """Even-odd rule test of an edge (x1, y1)-(x2, y2) against the ray from (x, y) towards +x."""
+    x1, y1, x2, y2 = (edge[c] for c in ("x1", "y1", "x2", "y2"))
     return ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
 
 
+def _region_cells(edges: DataFrame, keys: list[str], cell: float) -> DataFrame:
+    """Per grid cell, the regions whose bounding box meets it, each with its edges in the cell's band."""
+    c = F.lit(cell)
+    cells = lambda low, high: F.explode(F.sequence(F.floor(low / c), F.floor(high / c)))
+    boxes = edges.groupBy(*keys).agg(
+        F.least(F.min("x1"), F.min("x2")).alias("xmin"), F.greatest(F.max("x1"), F.max("x2")).alias("xmax"),
+        F.least(F.min("y1"), F.min("y2")).alias("ymin"), F.greatest(F.max("y1"), F.max("y2")).alias("ymax"),
+    ).withColumn("__cx", cells(F.col("xmin"), F.col("xmax")))
+    # Non-horizontal edges, listed once for every band of height `cell` that they span.
+    bands = (
+        edges.filter(F.col("y1") != F.col("y2"))
+        .select(*keys, F.struct("x1", "y1", "x2", "y2").alias("edge"), cells(F.least("y1", "y2"), F.greatest("y1", "y2")).alias("__cy"))
+        .groupBy(*keys, "__cy").agg(F.collect_list("edge").alias("edges"))
+    )
+    region = F.struct(F.struct(*keys).alias("keys"), "xmin", "xmax", "ymin", "ymax", "edges")
+    return boxes.join(bands, keys).groupBy("__cx", "__cy").agg(F.collect_list(region).alias("__near"))
+
+
+def with_regions(
+    points: DataFrame, edges: DataFrame, region_keys: Sequence[str], x: str = "x", y: str = "y",
+    cell: float = 1.0, alias: str = "regions",
+) -> DataFrame:
+    """Add an array of the regions that contain each row's point, as structs of ``region_keys``.
+
+    It is empty or null for a point inside none, as is one whose coordinates are missing, not finite or too
+    far off for any map.  Rows stay in their partitions.
+    """
+    px, py = F.col(x), F.col(y)
+    # Far-off values would overflow the integer cell index; without a cell a point meets no region.
+    on_map = ~F.isnan(px) & ~F.isnan(py) & (F.abs(px) < 1e12) & (F.abs(py) < 1e12)
+
+    def contains(r: Column) -> Column:
+        in_box = (px >= r["xmin"]) & (px <= r["xmax"]) & (py >= r["ymin"]) & (py <= r["ymax"])
+        return in_box & (F.size(F.filter(r["edges"], lambda e: _crosses(e, px, py))) % 2 == 1)
+
+    located = points.withColumns({
+        "__cx": F.when(on_map, F.floor(px / F.lit(cell))), "__cy": F.when(on_map, F.floor(py / F.lit(cell))),
+    }).join(F.broadcast(_region_cells(edges, list(region_keys), cell)), ["__cx", "__cy"], "left")
+    inside = F.transform(F.filter("__near", contains), lambda r: r["keys"])
+    return located.select(*points.columns, inside.alias(alias))
+
+
 def locate_points(
     points: DataFrame,
     edges: DataFrame,
@@ -87,63 +130,8 @@ def locate_points(
 
     ``cell`` (in coordinate units) sets the grid used to find candidate regions and edge bands.
     """
-    keys = list(region_keys)
     pts = points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("weight"))
-    px, py = F.col(x), F.col(y)
-    # Far-off values would overflow the integer cell index; without a cell a point meets no region.
-    on_map = ~F.isnan(px) & ~F.isnan(py) & (F.abs(px) < 1e12) & (F.abs(py) < 1e12)
-
-    boxes = edges.groupBy(*keys).agg(
-        F.least(F.min("x1"), F.min("x2")).alias("__xmin"),
-        F.greatest(F.max("x1"), F.max("x2")).alias("__xmax"),
-        F.least(F.min("y1"), F.min("y2")).alias("__ymin"),
-        F.greatest(F.max("y1"), F.max("y2")).alias("__ymax"),
-    )
-    c = F.lit(cell)
-    region_cells = boxes.select(
-        *keys, "__xmin", "__xmax", "__ymin", "__ymax",
-        F.explode(F.sequence(F.floor(F.col("__xmin") / c), F.floor(F.col("__xmax") / c))).alias("__cx"),
-    ).select(
-        *keys, "__xmin", "__xmax", "__ymin", "__ymax", "__cx",
-        F.explode(F.sequence(F.floor(F.col("__ymin") / c), F.floor(F.col("__ymax") / c))).alias("__cy"),
-    )
-    # Non-horizontal edges, listed once for every band of height `cell` that they span.
-    bands = (
-        edges.filter(F.col("y1") != F.col("y2"))
-        .select(
-            *keys, "x1", "y1", "x2", "y2",
-            F.explode(
-                F.sequence(
-                    F.floor(F.least("y1", "y2") / c), F.floor(F.greatest("y1", "y2") / c)
-                )
-            ).alias("__cy"),
-        )
-    )
-    region_cells = region_cells.withColumnsRenamed({"__cx": "__rcx", "__cy": "__rcy"})
-    bands = bands.withColumnsRenamed({k: f"__b_{k}" for k in keys} | {"__cy": "__bcy"})
-
-    located = pts.withColumns({"__cx": F.when(on_map, F.floor(px / c)), "__cy": F.when(on_map, F.floor(py / c))})
-    in_box = (
-        (F.col("__cx") == F.col("__rcx")) & (F.col("__cy") == F.col("__rcy"))
-        & (px >= F.col("__xmin")) & (px <= F.col("__xmax"))
-        & (py >= F.col("__ymin")) & (py <= F.col("__ymax"))
-    )
-    candidates = located.join(region_cells, in_box, "left").select(
-        *pts.columns, "__cy", *keys
-    )
-    same_band = F.col("__cy") == F.col("__bcy")
-    for k in keys:
-        same_band = same_band & (F.col(k) == F.col(f"__b_{k}"))
-    point_cols = [*points.columns, "weight"]
-    crossings = (
-        candidates.join(bands, same_band & _crossing(px, py), "left")
-        .groupBy(*point_cols, *keys)
-        .agg(F.count("x1").alias("__crossings"))
-    )
-    inside = F.when(F.col("__crossings") % 2 == 1, F.struct(*[F.col(k) for k in keys]))
-    return (
-        crossings.groupBy(*point_cols)
-        .agg(F.collect_list(inside).alias("__regions"))
-        .select(*point_cols, F.explode_outer("__regions").alias("__region"))
-        .select(*point_cols, *[F.col(f"__region.{k}").alias(k) for k in keys])
+    found = with_regions(pts, edges, region_keys, x, y, cell, "__regions")
+    return found.select(*pts.columns, F.explode_outer("__regions").alias("__region")).select(
+        *pts.columns, *[F.col(f"__region.{k}").alias(k) for k in region_keys]
     )

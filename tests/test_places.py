@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from folders import data_folder
-from fieldbook.operators.spatial import ring_edges
+from fieldbook.operators.spatial import locate_points, ring_edges
 from fieldbook.plans.maps import county_polygon_means, region_edges, school_points
 from fieldbook.plans.maps.counties import (
     COUNTY,
@@ -87,6 +87,18 @@ def test_real_outlines_match_a_search_over_all_edges(spark):
     assert found(spark, places, edges) == by_all_edges(places, edges.collect())
 
 
+def test_points_are_not_gathered_by_region(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        points = spark.range(40).selectExpr("id / 20 AS x", "0.5D AS y")
+        located = locate_points(points, outlines(spark, square(1, 0, 0.0, 0.0, 1.0)), ["region_id"])
+        plan = located.select("x", "region_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    outer = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert outer and all("BroadcastHashJoin" in line for line in outer)
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_every_school_point_keeps_its_row(spark, dataset):
     folder = data_folder(dataset)
