@@ -2,7 +2,8 @@
 
 On each grid a point meets only what lies in its own and the eight cells around it.  The finest grid on
 which that holds a vertex bounds the distance to the nearest outline; a grid with cells four times as wide
-then surely shows the nearest edge.  Both steps are equi-joins on grid and cell.
+then surely shows the nearest edge.  Both steps are equi-joins on grid and cell.  Cells that hold a vertex
+are sent to every task; a crowded cell's points are cut into slices, each of which meets the cell's edges.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 #: Width of the finest cells; each further grid doubles it.
 FINEST = 0.25
 GRIDS = 12
+#: About so many points of one cell are compared with its edges in one task.
+SLICE_POINTS = 50_000
 #: Distances that differ by no more than this are equal.
 SAME = 1e-9
 
@@ -56,7 +59,7 @@ def nearest_region(points: DataFrame, edges: DataFrame, key: str, carry: Sequenc
         "x", "y", "grid", _cell("x", grid).alias("cell_x"), _cell("y", grid).alias("cell_y")
     )
     # A vertex in the surrounding cells is less than three widths away, so four widths reach the nearest edge.
-    finest = placed.join(near_vertex, ["grid", "cell_x", "cell_y"]).groupBy("x", "y").agg((F.min("grid") + 2).alias("grid"))
+    finest = placed.join(F.broadcast(near_vertex), ["grid", "cell_x", "cell_y"]).groupBy("x", "y").agg((F.min("grid") + 2).alias("grid"))
     searched = points.join(finest, ["x", "y"], "left").withColumn("grid", F.coalesce("grid", everywhere))
     far = grid == everywhere
     searched = searched.select(
@@ -70,8 +73,12 @@ def nearest_region(points: DataFrame, edges: DataFrame, key: str, carry: Sequenc
         .withColumn("cell_x", F.explode(F.when(far, only).otherwise(_cells(ends[0], ends[1], grid))))
         .withColumn("cell_y", F.explode(F.when(far, only).otherwise(_cells(ends[2], ends[3], grid))))
     )
+    cell = ["grid", "cell_x", "cell_y"]
+    slices = searched.groupBy(*cell).agg(F.ceil(F.count("*") / SLICE_POINTS).alias("slices"))
+    sliced = searched.join(F.broadcast(slices), cell).withColumn("slice", F.pmod(F.xxhash64("x", "y"), "slices"))
+    listed = listed.join(F.broadcast(slices), cell).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     regions = (
-        searched.join(listed, ["grid", "cell_x", "cell_y"])
+        sliced.drop("slices").join(listed.drop("slices"), [*cell, "slice"])
         .groupBy("x", "y", key, *carry).agg(F.min(edge_distance()).alias("distance"))
         .withColumn("least", F.min("distance").over(Window.partitionBy("x", "y")))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.joins import attach_scalar
 from fieldbook.operators.nearest import nearest_region
-from fieldbook.operators.spatial import locate_points
+from fieldbook.operators.spatial import with_regions
 from fieldbook.plans.maps import county_polygon_means, region_edges, school_points
 from fieldbook.plans.schools import CLEAN_COLUMNS
 from fieldbook.session import scratch_path
@@ -27,15 +27,14 @@ def assigned_counties(places: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``method`` is ``inside``, ``swapped`` when only the exchanged coordinates lie in a county, or ``nearest``.
     """
-    # Both readings of the coordinates are located in one pass.
-    readings = F.explode(F.array(
-        F.struct(F.lit("inside").alias("method"), F.col("lng").alias("x"), F.col("lat").alias("y")),
-        F.struct(F.lit("swapped").alias("method"), F.col("lat").alias("x"), F.col("lng").alias("y")),
-    ))
-    located = locate_points(places.select("lng", "lat", readings.alias("r")).select("lng", "lat", "r.*"), edges, COUNTY)
-    found = F.when(F.col("region_id").isNotNull(), F.struct("method", *COUNTY))
-    # 'inside' sorts before 'swapped', and the smallest region comes first.
-    first = located.groupBy("lng", "lat").agg(F.min(found).alias("found"))
+    located = with_regions(places.select("lng", "lat"), edges, COUNTY, "lng", "lat", alias="inside")
+    located = with_regions(located, edges, COUNTY, "lat", "lng", alias="swapped")
+    # The smallest region comes first.
+    found = F.coalesce(*[
+        F.when(F.size(method) > 0, F.struct(F.lit(method).alias("method"), *[F.array_min(method)[c].alias(c) for c in COUNTY]))
+        for method in ("inside", "swapped")
+    ])
+    first = located.select("lng", "lat", found.alias("found"))
     path = snapshot_write(first, scratch_path(places.sparkSession, "located_places"))
     first = snapshot_read(places.sparkSession, path)
     columns = ["lng", "lat", "method", *COUNTY, "distance"]

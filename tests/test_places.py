@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from folders import data_folder
+from fieldbook.operators import nearest
 from fieldbook.operators.spatial import locate_points, ring_edges
 from fieldbook.plans.maps import county_polygon_means, region_edges, school_points
 from fieldbook.plans.maps.counties import (
@@ -87,6 +88,16 @@ def test_real_outlines_match_a_search_over_all_edges(spark):
     assert found(spark, places, edges) == by_all_edges(places, edges.collect())
 
 
+def test_points_of_a_crowded_cell_are_cut_into_slices(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SLICE_POINTS", 4)
+    edges = outlines(spark, square(1, 0, 0.0, 0.0, 1.0), square(2, 0, 5.0, 0.0, 1.0))
+    points = spark.range(40).selectExpr("2.0 + id * 0.05 AS x", "0.5D AS y").selectExpr("double(x) AS x", "y")
+    rows = nearest.nearest_region(points, edges, "region_id").collect()
+    assert len(rows) == 40
+    assert all(r.region_id == (1 if r.x <= 3 + 1e-9 else 2) for r in rows)
+    assert all(abs(r.distance - min(r.x - 1, 5 - r.x)) < 1e-9 for r in rows)
+
+
 def test_points_are_not_gathered_by_region(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
