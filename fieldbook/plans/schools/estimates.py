@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,8 @@ TEST_SHARE = 5
 PRIOR_SCHOOLS = 20
 #: Stands for a missing number; no such value occurs, so trees can tell it apart.
 MISSING = -1000.0
+#: More train rows than this are dealt to parts of at most about so many.
+PART_ROWS = 250_000
 
 
 def role() -> Column:
@@ -38,11 +42,13 @@ def estimated_rates(clean: DataFrame, trees: int = 20, depth: int = 8) -> DataFr
     """
     rows = clean.withColumn("role", role())
     train = rows.filter(F.col("role") == "train")
-    mean = train.agg(F.avg("mmr")).first()[0]
+    mean, n_train = train.agg(F.avg("mmr"), F.count("mmr")).first()
     if mean is None:
         return rows.withColumn("estimated_mmr", F.lit(None).cast("double"))
     for keys, name in ((["state"], "state_mean"), (["type"], "type_mean"), (["state", "type"], "state_type_mean")):
-        rows = natural_left_join(rows, _group_mean(train, mean, keys, name), keys).fillna(mean, [name])
+        # A few rows per state: sent to every task, so that a large state is not gathered in one.
+        means = F.broadcast(_group_mean(train, mean, keys, name))
+        rows = natural_left_join(rows, means, keys).fillna(mean, [name])
     numbers = ["overall", "enroll", "lng", "lat"]
     known = {f"known_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(MISSING)), F.lit(MISSING)) for c in numbers}
     features = VectorAssembler(
@@ -51,7 +57,11 @@ def estimated_rates(clean: DataFrame, trees: int = 20, depth: int = 8) -> DataFr
     forest = RandomForestRegressor(
         labelCol="mmr", predictionCol="estimated_mmr", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=1
     )
-    model = forest.fit(features.filter(F.col("role") == "train"))
+    known_rates = features.filter(F.col("role") == "train")
+    if n_train > PART_ROWS:
+        parts = max(clean.sparkSession.sparkContext.defaultParallelism, math.ceil(n_train / PART_ROWS))
+        known_rates = known_rates.select("features", "mmr").repartition(parts)
+    model = forest.fit(known_rates)
     return model.transform(features).select(*CLEAN_COLUMNS, "role", "estimated_mmr")
 
 

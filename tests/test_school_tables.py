@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import duck_connection
 from folders import data_folder
 from fieldbook.plans import schools
+from fieldbook.plans.schools import clean_rates
 from fieldbook.plans.schools.estimates import estimated_rates
 from fieldbook.plans.schools.summary import column_summary, school_column_summary
 from fieldbook.sources import SCHOOL_REPORTS_SCHEMA, csv_scan
@@ -98,3 +99,14 @@ def test_estimates_beat_the_mean_and_keep_schools_together(spark):
 def test_no_estimates_without_known_rates(spark):
     clean = schools.load_clean_rates(spark, data_folder("odd")).withColumn("mmr", F.lit(None).cast("double")).limit(5)
     assert {(r.role, r.estimated_mmr) for r in estimated_rates(clean).collect()} == {("unreported", None)}
+
+
+def test_estimates_leave_a_large_state_spread_out(spark, scratch):
+    """Rows are never gathered by state or type, whatever the size of the tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = clean_rates(spark, data_folder("sf0.001"), f"{scratch}/spread_rates")
+        plan = estimated_rates(clean, trees=1, depth=1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
