@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from folders import data_folder
+from fieldbook.plans.schools import registry
 from fieldbook.plans.schools.registry import REACH, registry_of, school_registry
 from fieldbook.sources import SCHOOL_REPORTS_SCHEMA, read_table
 
@@ -47,11 +48,11 @@ def by_all_pairs(rows):
 def found_groups(spark, rows):
     # The row's number travels in the rate, which linking ignores.
     numbered = [(state, name, float(i), x, y) for i, (state, name, _, x, y) in enumerate(rows)]
-    registry, kept = registry_of(records(spark, numbered))
+    schools, kept = registry_of(records(spark, numbered))
     groups = defaultdict(list)
     for r in kept.collect():
         groups[r.school_id].append(int(r.mmr))
-    assert {r.school_id: r.n_rows for r in registry.collect()} == {k: len(v) for k, v in groups.items()}
+    assert {r.school_id: r.n_rows for r in schools.collect()} == {k: len(v) for k, v in groups.items()}
     return sorted(sorted(g) for g in groups.values())
 
 
@@ -76,6 +77,15 @@ def test_a_chain_is_one_school_with_its_first_location(spark):
     assert (unplaced.lng, unplaced.lat, unplaced.n_rows, unplaced.mean_mmr) == (None, None, 1, 80.0)
 
 
+def test_schools_apart_are_not_linked_on_a_grid(spark, monkeypatch):
+    def unexpected(edges):
+        raise AssertionError("gaps alone part these schools")
+
+    monkeypatch.setattr(registry, "component_roots", unexpected)
+    rows = [("Utah", "oak", None, 0.5 * (i // 9) + 0.01 * (i % 3), 0.5 * (i % 9 // 3)) for i in range(90)]
+    assert found_groups(spark, rows) == by_all_pairs(rows)
+
+
 def test_every_record_is_registered_whatever_the_order(spark, scratch):
     folder = data_folder("odd")
     raw = read_table(spark, folder, "school_reports")
