@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.llm import text
+from fieldbook.llm.collocations import bit_table, passes
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -278,21 +279,38 @@ def _log_odds(part: pa.Table) -> pa.Table:
     return pa.table({"head": joined(heads, np.int32), "place": joined(places, np.int32), "value": joined(values, np.float64)})
 
 
+def _maybe_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Leave out most documents without a label: all whose doc_id meets no set bit of a table of fixed size."""
+    mark = F.xxhash64("doc_id")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(known.select(mark.alias("fingerprint"))))
+
+    @F.arrow_udf("boolean")
+    def marked(marks: pa.Array) -> pa.Array:
+        return pa.array(passes(table.value, marks.to_numpy().view(np.uint64)))
+
+    return docs.filter(marked(mark))
+
+
 def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> Classifier:
     """Fit the classifier on all labelled documents.
 
     ``labels`` has doc_id, quality (0 is low) and toxic (1 is toxic); rows with a null in any of
     them are left out.  With no labelled row of one kind, that head never rejects.  The documents are
     dealt by a hash to parts of about ``part_rows``; each part is fitted by itself, and the classifier's
-    log odds are the mean of theirs.  Only the summed weights come to the driver.
+    log odds are the mean of theirs.  Texts are shuffled once, and hardly any without a label.  Only the
+    summed weights come to the driver.
     """
-    known = labels.select("doc_id", "quality", "toxic").dropna()
+    known = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "quality", "toxic").dropna()
     parts = max(1, math.ceil(known.count() / part_rows))
     chosen = known.select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part")
+
+    def fit(texts: pa.Table, labels: pa.Table) -> pa.Table:
+        return _log_odds(texts.join(labels, "doc_id", join_type="inner", use_threads=False))
+
     sums = (
-        docs.select("doc_id", "text").join(chosen, "doc_id")
-        .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
-        .applyInArrow(_log_odds, "head int, place int, value double")
+        _maybe_labelled(docs.select("doc_id", "text"), known).groupBy(part).cogroup(chosen.groupBy(part))
+        .applyInArrow(fit, "head int, place int, value double")
         .groupBy("head", "place").agg(F.sum("value").alias("value")).toArrow()
     )
     size = 1 << BUCKET_BITS

@@ -73,3 +73,11 @@ def test_good_documents_keep_their_columns(documents, labelled):
 def test_empty_table(documents, labelled):
     docs = documents([])
     assert quality.quality_report(docs, labelled[1]).count() == 0
+
+
+def test_texts_without_a_label_are_not_shuffled_for_training(spark, documents, labelled):
+    """Even where the labels are too many to send to every task."""
+    texts, labels = labelled
+    docs, known = documents(texts), labels.filter("doc_id < 40")
+    passed = {r.doc_id for r in quality._maybe_labelled(docs, known).collect()}
+    assert passed >= set(range(40)) and len(passed) <= 42
