@@ -10,6 +10,7 @@ documents are fitted in parts, whose log odds are averaged.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ REJECT_AT = 0.5
 PART_ROWS = 5000
 #: Constant of a head that never rejects, for want of examples.
 UNTAUGHT = -50.0
+#: Text and features that training works on at a time.
+BLOCK_BYTES = 1 << 18
+STEP = 1 << 20
 BUCKET_BITS = 18
 CHARACTERS = 4
 #: Weight of the character frequencies against the presence of one word.
@@ -149,20 +153,49 @@ def judge(classifier: Classifier, column: str = "text") -> Column:
     return judged(F.col(column))
 
 
-def _training_features(texts: pa.Array) -> dict[str, pa.Array]:
-    """Word buckets, character buckets and relative character counts of each text, as bytes."""
-    out = {"words": [], "characters": [], "counts": []}
-    for block in text.blocks(texts):
+def _summed(keys: np.ndarray, values: Callable[[slice], np.ndarray], n: int) -> np.ndarray:
+    """The sum of ``values`` per key from 0 to ``n``, asked for by and by, so that few exist at a time."""
+    total = np.zeros(n)
+    for at in range(0, len(keys), STEP):
+        some = slice(at, at + STEP)
+        total += np.bincount(keys[some], values(some), n)
+    return total
+
+
+def _training_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, bucket and value of each feature, some texts at a time; buckets of characters follow those of words."""
+    at = 0
+    for block in text.blocks(texts, BLOCK_BYTES):
         rows, words = word_features(block)
-        bounds = text.row_bounds(rows, len(block))
+        rows, columns, values = [rows], [words], [np.ones(len(words), np.float32)]
         buckets, inside, _ = character_features(block)
         for i in range(len(block)):
             own = slice(block.offsets[i], min(block.offsets[i + 1], len(buckets)))
             characters, counts = np.unique(buckets[own][inside[own]], return_counts=True)
-            out["words"].append(words[bounds[i] : bounds[i + 1]].astype(np.int32).tobytes())
-            out["characters"].append(characters.astype(np.int32).tobytes())
-            out["counts"].append((counts / max(1, counts.sum())).astype(np.float32).tobytes())
-    return {name: pa.array(values, pa.binary()) for name, values in out.items()}
+            rows.append(np.full(len(characters), i))
+            columns.append(characters.astype(np.int64) + (1 << BUCKET_BITS))
+            values.append((counts / max(1, counts.sum())).astype(np.float32) * np.float32(CHARACTER_SCALE))
+        yield (
+            (np.concatenate(rows) + at).astype(np.int32), np.concatenate(columns).astype(np.int32),
+            np.concatenate(values),
+        )
+        at += len(block)
+
+
+def _common_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that three texts or more have; then text, place among these buckets and value of each feature."""
+    parts = list(_training_features(texts))
+    found = np.zeros(2 << BUCKET_BITS, np.int64)
+    for _, columns, _ in parts:
+        found += np.bincount(columns, minlength=len(found))
+    # What only one or two documents have says nothing about others.
+    common = found >= 3
+    number = (np.cumsum(common) - 1).astype(np.int32)
+    for i, (rows, columns, values) in enumerate(parts):
+        keep = common[columns]
+        parts[i] = [rows[keep], number[columns[keep]], values[keep]]
+    kinds = (np.int32, np.int32, np.float32)
+    return np.flatnonzero(common), *(np.concatenate([np.zeros(0, kind), *(x.pop(0) for x in parts)]) for kind in kinds)
 
 
 def _logistic(rows, columns, values, target, n_columns, penalty=1e-3, steps=60) -> np.ndarray:
@@ -171,9 +204,9 @@ def _logistic(rows, columns, values, target, n_columns, penalty=1e-3, steps=60)
     weights, seen, mean = np.zeros(n_columns + 1), np.zeros(n_columns + 1), np.zeros(n_columns + 1)
     balance = np.where(target, 0.5 / max(target.sum(), 1), 0.5 / max((~target).sum(), 1))
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights[columns] * values, n) + weights[-1]
+        score = _summed(rows, lambda some: weights[columns[some]] * values[some], n) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target) * balance
-        slope = np.append(np.bincount(columns, error[rows] * values, n_columns), error.sum())
+        slope = np.append(_summed(columns, lambda some: error[rows[some]] * values[some], n_columns), error.sum())
         slope[:-1] += penalty * weights[:-1]
         mean = 0.9 * mean + 0.1 * slope
         seen = 0.99 * seen + 0.01 * slope**2
@@ -181,12 +214,12 @@ def _logistic(rows, columns, values, target, n_columns, penalty=1e-3, steps=60)
     return weights
 
 
-def _log_ratios(columns, values, rows, target, n_columns) -> np.ndarray:
-    """How much more a feature weighs in the wanted class, as a log ratio drawn towards 0 where it is rare."""
-    share = target.mean()
-    yes = np.bincount(columns, values * target[rows], n_columns)
-    no = np.bincount(columns, values * ~target[rows], n_columns)
-    return np.log((yes + PRIOR * share) / target.sum()) - np.log((no + PRIOR * (1 - share)) / (~target).sum())
+def _log_ratios(columns, values, rows, yes, no, n_columns) -> np.ndarray:
+    """How much more a feature weighs in texts of ``yes`` than of ``no``, as a log ratio drawn towards 0 where it is rare."""
+    share = yes.sum() / (yes.sum() + no.sum())
+    wanted = _summed(columns, lambda some: values[some] * yes[rows[some]], n_columns)
+    others = _summed(columns, lambda some: values[some] * no[rows[some]], n_columns)
+    return np.log((wanted + PRIOR * share) / yes.sum()) - np.log((others + PRIOR * (1 - share)) / no.sum())
 
 
 def _calibrated(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:
@@ -210,47 +243,26 @@ def _calibrated(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return line[0], line[1]
 
 
-def _fitted(table: pa.Table) -> Classifier:
-    """Fit both heads to features of labelled documents; one without examples of both kinds never rejects."""
-    table = table.sort_by("doc_id")
-    size, n = 1 << BUCKET_BITS, table.num_rows
-
-    targets = {name: table[name].to_numpy().astype(bool) for name in ("low_quality", "toxic")}
-
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in table[name])])
-
-    def owners(name: str) -> np.ndarray:
-        return np.repeat(np.arange(n, dtype=np.int32), [len(x.as_buffer()) // 4 for x in table[name]])
-
-    columns = np.concatenate([joined("words", np.int32), joined("characters", np.int32) + np.int32(size)])
-    rows = np.concatenate([owners("words"), owners("characters")])
-    values = joined("counts", np.float32) * np.float32(CHARACTER_SCALE)
-    values = np.concatenate([np.ones(len(rows) - len(values), np.float32), values])
-    del table
-    # What only one or two documents have says nothing about others.
-    common = np.bincount(columns, minlength=2 * size) >= 3
-    used, number = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
-    keep = common[columns]
-    rows, columns, values = rows[keep], number[columns[keep]], values[keep]
+def _fitted(part: pa.Table) -> Classifier:
+    """Fit both heads to labelled documents; one without examples of both kinds never rejects."""
+    part = part.sort_by("doc_id").combine_chunks()
+    size, n = 1 << BUCKET_BITS, part.num_rows
+    targets = {name: part[name].to_numpy().astype(bool) for name in ("low_quality", "toxic")}
+    used, rows, columns, values = _common_features(part["text"].combine_chunks())
     held = np.random.default_rng(7).random(n) < 0.2
     out = Classifier(np.zeros((2, size), np.float32), np.zeros((2, size), np.float32), np.ones(2), np.full(2, UNTAUGHT))
     for head, name in enumerate(("low_quality", "toxic")):
         target = targets[name]
         if len(set(target[~held])) < 2 or len(set(target[held])) < 2:
             continue
-        train_rows = ~held[rows]
-        number = (np.cumsum(~held) - 1).astype(np.int32)
-        ratios = _log_ratios(
-            columns[train_rows], values[train_rows], number[rows[train_rows]], target[~held], len(used)
-        )
+        ratios = _log_ratios(columns, values, rows, target & ~held, ~target & ~held, len(used))
         ratios = np.where(np.abs(ratios) < TELLING, 0, ratios).astype(np.float32)
         # The regression sees each feature scaled by its ratio, so that frequent telling ones lead.
-        scaled = values * ratios[columns]
-        use = train_rows & (scaled != 0)
-        weights = _logistic(number[rows[use]], columns[use], scaled[use], target[~held], len(used))
+        use = ~held[rows] & (ratios != 0)[columns]
+        telling, number = columns[use], (np.cumsum(~held) - 1).astype(np.int32)
+        weights = _logistic(number[rows[use]], telling, values[use] * ratios[telling], target[~held], len(used))
         weights[:-1] *= ratios
-        score = np.bincount(rows, weights[columns] * values, n)
+        score = _summed(rows, lambda some: weights[columns[some]] * values[some], n)
         spread = np.zeros(2 * size, np.float32)
         spread[used] = weights[:-1]
         out.words[head], out.characters[head] = spread[:size], spread[size:]
@@ -264,9 +276,7 @@ def _log_odds(part: pa.Table) -> pa.Table:
     Places are the word buckets, then the character buckets, the constant and the number of documents.  A
     head without examples of both kinds has no rows.
     """
-    part = part.combine_chunks()
-    features = _training_features(part["text"].combine_chunks())
-    model = _fitted(pa.table({**{c: part[c] for c in ("doc_id", "low_quality", "toxic")}, **features}))
+    model = _fitted(part)
     heads, places, values = [], [], []
     for head in np.flatnonzero(model.shift != UNTAUGHT):
         weights = np.concatenate([model.words[head], model.characters[head]]) * model.slope[head]

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from fieldbook.llm import quality
@@ -81,3 +83,19 @@ def test_texts_without_a_label_are_not_shuffled_for_training(spark, documents, l
     docs, known = documents(texts), labels.filter("doc_id < 40")
     passed = {r.doc_id for r in quality._maybe_labelled(docs, known).collect()}
     assert passed >= set(range(40)) and len(passed) <= 42
+
+
+def test_a_part_is_fitted_in_little_memory():
+    """Its features take a few times the room of its texts, and the steps of the fit hardly more."""
+    texts = invented_texts(3000, words=400)
+    part = pa.table({
+        "doc_id": range(3000), "text": texts, "low_quality": [i % 3 == 0 for i in range(3000)],
+        "toxic": [i % 5 == 0 for i in range(3000)],
+    })
+    quality._log_odds(part.slice(0, 10))  # tables that are made once
+    tracemalloc.start()
+    try:
+        assert quality._log_odds(part).num_rows
+        assert tracemalloc.get_traced_memory()[1] < 75e6
+    finally:
+        tracemalloc.stop()
