@@ -37,7 +37,8 @@ _SPLITS = np.isin(np.arange(256), list(SPLITTERS))
 FILTER_BITS = 1 << 26
 #: The part of a fingerprint that is counted.  Runs that share it may let a rare phrase pass the filter, never
 #: stop a frequent one; phrases are counted by their spelling afterwards.
-_COUNTED = np.uint64((1 << 40) - 1)
+_COUNTED_BITS = 40
+_COUNTED = np.uint64((1 << _COUNTED_BITS) - 1)
 _STRETCH_BYTES = 1 << 21
 #: Different fingerprints a task adds up before it hands them on.
 _HELD = 1 << 21
@@ -86,8 +87,26 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Stretch, pa.
             at += len(block)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Rising numbers byte by byte: first all their lowest bytes, last all their highest, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T for x in column]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
 def frequent_fingerprints(docs: DataFrame, lengths: list[int], least: int, seen: Broadcast | None = None) -> DataFrame:
-    """Fingerprints of runs of these lengths with at least ``least`` occurrences: fingerprint."""
+    """Fingerprints of runs of these lengths with at least ``least`` occurrences: fingerprint.
+
+    They are dealt by their first bits to shares, more of them the more parts ``docs`` has.  A task hands on
+    its fingerprints of one share together, which takes half the space of a row for each.
+    """
+    share_bits = min(20, max(8, docs.rdd.getNumPartitions().bit_length() + 4))
+    rest_bits = np.uint64(_COUNTED_BITS - share_bits)
+    # Counts are cut off at ``least``, as more makes no difference.
+    kind = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = seen and seen.value
@@ -95,10 +114,21 @@ def frequent_fingerprints(docs: DataFrame, lengths: list[int], least: int, seen:
             s.fingerprints(length)[s.starts(length, table)] & _COUNTED for s, _ in _stretches(batches) for length in lengths
         )
         for fingerprints, n in tally(found, _HELD):
-            yield pa.record_batch([fingerprints.view(np.int64), n], names=["fingerprint", "n"])
-
-    counted = docs.mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    return counted.filter(F.col("n") >= least).select("fingerprint")
+            shares, first = np.unique(fingerprints >> rest_bits, return_index=True)
+            rests = (fingerprints & ((np.uint64(1) << rest_bits) - np.uint64(1))).astype(np.uint32)
+            n, ends = np.minimum(n, least).astype(kind), np.append(first[1:], len(n))
+            yield pa.record_batch([
+                shares.view(np.int64), pa.array([_packed(rests[i:j]) for i, j in zip(first, ends)], pa.binary()),
+                pa.array([_packed(n[i:j]) for i, j in zip(first, ends)], pa.binary()),
+            ], names=["share", "rests", "n"])
+
+    def add(share: pa.Table) -> pa.Table:
+        rests, at = np.unique(_unpacked(share["rests"], np.dtype(np.uint32)), return_inverse=True)
+        often = rests[np.bincount(at, _unpacked(share["n"], kind)) >= least].astype(np.int64)
+        return pa.table({"fingerprint": often | (share["share"][0].as_py() << int(rest_bits))})
+
+    counted = docs.mapInArrow(count, "share long, rests binary, n binary")
+    return counted.groupBy("share").applyInArrow(add, "fingerprint long")
 
 
 def bit_table(fingerprints: DataFrame, before: np.ndarray | None = None) -> np.ndarray:

@@ -74,3 +74,19 @@ def test_equal_fingerprints_are_told_apart_by_their_text(monkeypatch):
         "en\t": 7, "en\ta b": 3, "en\tb a": 1, "en\tb c": 1, "fr\t": 2, "fr\ta b": 1, "en\ta b a": 1, "en\tb a b": 1,
         "en\ta b c": 1, "und\t": 0,
     }
+
+
+def test_fingerprints_are_handed_on_in_few_bytes(spark):
+    """Frequent ones are found whatever share they fall to, though no task hands on a row for each."""
+    rows = [("en", t, i, "x") for i, t in enumerate(invented_texts(300))]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3).select("lang", "text")
+    counts = Counter()
+    for stretch, _ in collocations._stretches(iter(docs.toArrow().to_batches())):
+        counts.update((stretch.fingerprints(1) & collocations._COUNTED).tolist())
+    for least in (2, 12, 300):
+        found = collocations.frequent_fingerprints(docs, [1], least)
+        assert sorted(r.fingerprint for r in found.collect()) == sorted(f for f, n in counts.items() if n >= least)
+    numbers = np.sort(np.random.default_rng(1).integers(0, 1 << 32, 100_000, np.uint32))
+    packed = collocations._packed(numbers)
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 3.3 * len(numbers)
+    assert (collocations._unpacked(pa.array([packed]), numbers.dtype) == numbers).all()
