@@ -67,6 +67,17 @@ def shingles(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], values[new]
 
 
+def _all_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a whole column, block by block."""
+    rows, values, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for block in text.blocks(texts):
+        own, found = shingles(block, width)
+        rows.append(own + at)
+        values.append(found)
+        at += len(block)
+    return np.concatenate(rows), np.concatenate(values)
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, size and hashes of the shingle set, its postings, and a byte for each coordinate."""
 
@@ -189,7 +200,7 @@ def _agreeing(rows: pa.Table, best_only: bool) -> pa.RecordBatch:
 def _joining_links(rows: pa.Table, width: int, percent: int) -> pa.RecordBatch:
     """Links of texts in the same list, confirmed on whole shingle sets, that join their components."""
     lists, ids, groups = (rows[c].to_numpy() for c in ("list", "id", "component"))
-    owner, values = shingles(next(text.blocks(rows["text"].combine_chunks(), 1 << 62)), width)
+    owner, values = _all_shingles(rows["text"].combine_chunks(), width)
     begins = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
     links: list[tuple[int, int]] = []
     for first, end in zip(begins.tolist(), [*begins[1:].tolist(), len(ids)], strict=True):
@@ -207,7 +218,10 @@ def _joining_links(rows: pa.Table, width: int, percent: int) -> pa.RecordBatch:
             has = np.zeros((n, COUNTED), np.float32)
             has[doc[a:b], column[a:b] - k] = 1
             both += has @ has.T
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        linked = np.empty((n, n), bool)
+        for i in range(n):  # by rows, as wider numbers for all pairs at once would take several times the space
+            linked[i] = 100 * both[i] >= percent * (sizes[i] + sizes - both[i])
+        del both
         own = np.unique(groups[first:end], return_inverse=True)[1]
         while True:  # join components along one link of each, until none is left between two
             across = linked & (own[:, None] != own[None, :])

@@ -31,6 +31,8 @@ SPACE = "▁"  # how vocabularies write a space
 BYTE_SCORE = -30.0
 #: Words whose pieces a task remembers; past this it keeps the half met first, which has the common ones.
 REMEMBERED = 800_000
+#: How many of them stay in a Python worker for its next task, which may be one of another job.
+KEPT = 100_000
 LETTER = re.compile(r"[^\W\d_]")
 
 Vocabulary = tuple[tuple[str, bool], ...]
@@ -113,13 +115,18 @@ class PieceCoder:
             n = at
         return np.array(ids[::-1], np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids; a leading space is added, as the vocabulary expects of a first word."""
+    def encode(self, text: str, known: dict[str, bytes] | None = None) -> np.ndarray:
+        """Piece ids; a leading space is added, as the vocabulary expects of a first word.
+
+        ``known`` has the words solved before, and gets those of this text.
+        """
         if not text:
             return np.zeros(0, np.int32)
-        known, segments = self.known, self.segments.findall(" " + text)
+        known, segments = self.known if known is None else known, self.segments.findall(" " + text)
         if len(known) > REMEMBERED:
-            self.known = known = dict(islice(known.items(), REMEMBERED // 2))
+            first = dict(islice(known.items(), REMEMBERED // 2))
+            known.clear()
+            known.update(first)
         for segment in set(segments).difference(known):
             known[segment] = self._solve(segment)
         return np.frombuffer(b"".join(map(known.__getitem__, segments)), np.int32)
@@ -137,10 +144,16 @@ def _coder(pieces: Vocabulary) -> PieceCoder:
 def encoded(pieces: Vocabulary, column: str = "text") -> Column:
     """Piece ids of each text; null stays null, an empty text has none."""
 
+    known: dict[str, bytes] = {}  # every task has its own, which goes when the task ends
+
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(pieces)
-        ids = [coder.encode(x.as_py()) if x.is_valid else np.zeros(0, np.int32) for x in texts]
+        if not known:
+            known.update(coder.known)
+        ids = [coder.encode(x.as_py(), known) if x.is_valid else np.zeros(0, np.int32) for x in texts]
+        if len(coder.known) < KEPT:
+            coder.known = dict(islice(known.items(), KEPT))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))
         missing = pa.array(texts.is_null().to_numpy(zero_copy_only=False)) if texts.null_count else None

@@ -1,6 +1,6 @@
 """Words, lines and hashes of whole Arrow text columns, computed with numpy.
 
-A column of texts is walked in blocks of a few megabytes, so that memory stays bounded however
+A column of texts is walked in blocks of half a megabyte, so that memory stays bounded however
 many rows a batch has; one text longer than a block is a block of its own.  Positions are byte
 positions in the block, and a word never runs from one text into the next.
 
@@ -16,7 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+#: Work on a block takes some fifty times its size, most of which a Python worker keeps for later tasks.
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}

@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldbook.llm import near_duplicates as nd
@@ -76,6 +79,20 @@ def test_copies_meet_whatever_shares_their_block(documents):
     assert {r.doc_id - 10000: r.component_id for r in rows if r.doc_id >= 10000} == {i: i for i in range(len(base))}
 
 
+def test_comparing_many_texts_takes_little_memory():
+    """Made-up texts of 4 MB, in pairs of which every second one is alike."""
+    texts = [t for t in invented_texts(3000, seed=8, words=200) for _ in range(2)]
+    texts[1::4] = [f"other {t[::-1]}" for t in texts[1::4]]
+    ids = np.arange(len(texts))
+    rows = pa.table({"list": ids // 2, "id": ids, "component": ids, "text": texts})
+    tracemalloc.start()
+    links = nd._joining_links(rows, 5, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links["u"].to_pylist() == ids[2::4].tolist()
+    assert peak < 100e6
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["same words here " * 3, None, "same words here " * 3, "", "other"])
     kept = nd.without_near_duplicates(docs)
