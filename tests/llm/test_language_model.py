@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import math
 import re
+import tempfile
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fieldbook.llm import language_model as lm
+from fieldbook.session import checkpoint_root
 from invented import ODD_TEXTS, invented_texts
 
 
@@ -78,5 +81,36 @@ def test_rare_runs_count_as_well(documents, monkeypatch, bits):
         assert abs(row.score - whole[row.doc_id].score) < 0.001 * row.n_tokens + 1e-6
 
 
+@pytest.mark.parametrize("size", [30, 400])
+def test_parts_agree_with_the_whole(documents, monkeypatch, size):
+    """However many parts the corpus and its most frequent words are dealt to, scores are the same."""
+    texts = ODD_TEXTS + [t for t in invented_texts(30, words=60) for _ in range(3)]
+    monkeypatch.setattr(lm, "NGRAM_SHARE", 2.0**-7)
+    monkeypatch.setattr(lm, "LOOKUP_SHARE", 2.0**-9)
+    whole = {r.doc_id: r for r in lm.held_out_scores(documents(texts)).collect()}
+    monkeypatch.setattr(lm, "PART_TOKENS", size)
+    for row in lm.held_out_scores(documents(texts)).collect():
+        assert row.n_known == whole[row.doc_id].n_known
+        assert math.isclose(row.score, whole[row.doc_id].score, rel_tol=1e-6)
+
+
+def test_scoring_takes_little_disk(spark, documents, monkeypatch):
+    """What lies on disk while scores are read are some bytes a token, not some rows."""
+    monkeypatch.setattr(lm, "NGRAM_SHARE", 2.0**-10)  # most n-grams are not in the trie
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 500) % 50_000) for _ in range(400)]  # made up for the test
+
+    def files():
+        folders = [*Path(tempfile.gettempdir()).glob("blockmgr-*"), Path(checkpoint_root(spark).removeprefix("file:"))]
+        return {f: f.stat().st_size for folder in folders for f in folder.rglob("*") if f.is_file()}
+
+    docs, before = documents(texts), files()
+    rows = lm.held_out_scores(docs).toLocalIterator()
+    next(rows)
+    took = sum(size for f, size in files().items() if f not in before)
+    assert took < 15 * 400 * 501
+    assert sum(1 for _ in rows) == 399
+
+
 def test_no_documents(documents):
     assert lm.held_out_scores(documents([])).count() == 0
